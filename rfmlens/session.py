@@ -72,3 +72,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def local_path(path: str) -> str:
+    """Strip a ``file:`` scheme so that Python can test a local path."""
+    return path[len("file:"):] if path.startswith("file:") else path

@@ -1,0 +1,38 @@
+"""Per-(day, country) state function of the daily sales stream.
+
+Kept free of package imports and pickled by value, so executors run it without the
+package being installed on them.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pandas as pd
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def close_ms(sales_date: dt.date, allowance: dt.timedelta) -> int:
+    """Epoch milliseconds (wall clock read as UTC) at which a sales day closes."""
+    closes = dt.datetime.combine(sales_date, dt.time()) + dt.timedelta(days=1) + allowance
+    return (closes - _EPOCH) // dt.timedelta(milliseconds=1)
+
+
+def daily_totals(allowance: dt.timedelta):
+    """State update: add a batch's lines and value units; emit the day once it closes."""
+
+    def update(key, batches, state):
+        if state.hasTimedOut:
+            lines, units = state.get
+            state.remove()
+            yield pd.DataFrame({"sales_date": [key[0]], "country": [key[1]], "lines": [lines], "units": [units]})
+            return
+        lines, units = state.get if state.exists else (0, 0)
+        for batch in batches:
+            lines += len(batch)
+            units += int(batch["units"].sum())
+        state.update((lines, units))
+        state.setTimeoutTimestamp(close_ms(key[0], allowance))
+
+    return update
