@@ -155,19 +155,20 @@ def country_profile(lines: DataFrame, window: AnalysisWindow, prefix: str = CANC
     )
 
 
-#: Quarantine checks in the order they are tested; the first failing one is the reason.
-QUARANTINE_CHECKS = (
-    ("missing_invoice_no", F.col("invoice_no").isNull() | F.col("invoice_no").rlike("^\\s*$")),
-    ("missing_invoice_ts", F.col("invoice_ts").isNull()),
-    ("missing_quantity", F.col("quantity").isNull()),
-    ("missing_unit_price", F.col("unit_price").isNull()),
-)
+def quarantine_checks() -> list[tuple[str, Column]]:
+    """Quarantine checks in the order they are tested; the first failing one is the reason."""
+    return [
+        ("missing_invoice_no", F.col("invoice_no").isNull() | F.col("invoice_no").rlike("^\\s*$")),
+        ("missing_invoice_ts", F.col("invoice_ts").isNull()),
+        ("missing_quantity", F.col("quantity").isNull()),
+        ("missing_unit_price", F.col("unit_price").isNull()),
+    ]
 
 
 def quarantine_reason() -> Column:
     """The first failing check of a line, or NULL for a valid line."""
     expr = None
-    for reason, failed in QUARANTINE_CHECKS:
+    for reason, failed in quarantine_checks():
         expr = F.when(failed, F.lit(reason)) if expr is None else expr.when(failed, F.lit(reason))
     return expr
 

@@ -510,3 +510,25 @@ REFERENCE_SQL = {
     "segment_report_by_window": SEGMENT_REPORT_BY_WINDOW,
     "segment_counts_by_window": SEGMENT_COUNTS_BY_WINDOW,
 }
+
+#: Lines that pass every quarantine check, as the line table of the streaming ingestion.
+VALID_LINES = f"""SELECT {_LINE_COLS} FROM (
+  SELECT *, CASE
+    WHEN invoice_no IS NULL OR regexp_matches(invoice_no, '^\\s*$') THEN 'missing_invoice_no'
+    WHEN invoice_ts IS NULL THEN 'missing_invoice_ts'
+    WHEN quantity IS NULL THEN 'missing_quantity'
+    WHEN unit_price IS NULL THEN 'missing_unit_price' END AS reason
+  FROM invoice_lines) WHERE reason IS NULL"""
+
+#: Sales lines per invoice date and country that arrived within 48 hours after the day ended.
+DAILY_SALES = f"""SELECT CAST(invoice_ts AS DATE) AS sales_date, country, CAST(count(*) AS BIGINT) AS lines,
+  CAST(sum({_VALUE}) AS DECIMAL(38,4)) AS revenue
+FROM invoice_lines
+WHERE invoice_ts IS NOT NULL AND invoice_no IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL
+  AND invoice_no NOT LIKE 'C%'
+  AND loaded_at <= CAST(CAST(invoice_ts AS DATE) AS TIMESTAMP) + INTERVAL 3 DAY
+GROUP BY ALL"""
+
+#: The whole line table, as ingestion must reproduce it.
+ALL_LINES = "SELECT * FROM invoice_lines"
+
