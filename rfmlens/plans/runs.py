@@ -104,7 +104,8 @@ def refresh_customer_metrics(
     spark = lines.sparkSession
     state, progress = f"{root}/state", f"{root}/progress"
     arrival = lines.select(F.to_date("loaded_at").alias("day")).distinct()
-    pending = sorted(r["day"] for r in arrival.collect() if r["day"] not in _finished_days(spark, progress))
+    finished = _finished_days(spark, progress)
+    pending = sorted(r["day"] for r in arrival.collect() if r["day"] not in finished)
     purchases = purchase_lines(lines, window).withColumn("day", F.to_date("loaded_at"))
     for i in range(0, len(pending), days_per_job):
         chunk = pending[i : i + days_per_job]
