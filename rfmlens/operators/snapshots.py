@@ -90,3 +90,51 @@ def merge_snapshot(stored: DataFrame, segments: DataFrame, snapshot_date: str, w
     """
     kept = stored.where(~F.col("snapshot_date").eqNullSafe(F.lit(snapshot_date).cast("date")))
     return kept.select(*SNAPSHOT_COLUMNS).unionByName(snapshot_rows(segments, snapshot_date, written_at))
+
+
+def segment_spells(latest: DataFrame) -> DataFrame:
+    """Runs of consecutive stored snapshots in which a customer keeps one segment.
+
+    Snapshot dates are numbered in order across the whole history; a spell of
+    (customer_id, country) in ``rfm_segment`` (NULL a value) ends when the label changes
+    or when the customer is missing from the next stored snapshot.  Each spell gives its
+    first and last snapshot date, ``snapshot_count`` (how many snapshots it lasted) and
+    ``is_open`` (whether it reaches the latest stored snapshot, so it may still go on).
+    Rows without a snapshot date cannot be placed in the sequence and are left out.
+
+    The classic gaps-and-islands form: within one customer and segment, the date number
+    minus the row number is constant along a spell.  The date list holds one row per
+    stored date and is joined by key, so the planner may broadcast it when it is small;
+    every other step is partitioned by customer and holds at most one row per date.
+    """
+    dated = latest.where(F.col("snapshot_date").isNotNull())
+    dates = dated.select("snapshot_date").distinct()
+    numbered = dates.select(
+        "snapshot_date",
+        F.row_number().over(Window.orderBy("snapshot_date")).alias("date_no"),
+        F.max("snapshot_date").over(Window.partitionBy()).alias("latest_date"),
+    )
+    rows = dated.select("customer_id", "country", "rfm_segment", "snapshot_date").join(numbered, "snapshot_date")
+    along = Window.partitionBy("customer_id", "country", "rfm_segment").orderBy("snapshot_date")
+    islands = rows.withColumn("spell", F.col("date_no") - F.row_number().over(along))
+    return islands.groupBy("customer_id", "country", "rfm_segment", "spell").agg(
+        F.min("snapshot_date").alias("first_snapshot"),
+        F.max("snapshot_date").alias("last_snapshot"),
+        F.count(F.lit(1)).alias("snapshot_count"),
+        (F.max("snapshot_date") == F.max("latest_date")).alias("is_open"),
+    ).drop("spell")
+
+
+def segment_dwell_summary(spells: DataFrame) -> DataFrame:
+    """Per segment: spells, how many are closed, and the mean length of closed spells.
+
+    Only closed spells show how long customers stay before moving; open ones are counted
+    apart because their length is not known yet.
+    """
+    closed = ~F.col("is_open")
+    return spells.groupBy("rfm_segment").agg(
+        F.count(F.lit(1)).alias("spells"),
+        F.count(F.when(closed, 1)).alias("closed_spells"),
+        F.avg(F.when(closed, F.col("snapshot_count"))).alias("avg_closed_snapshots"),
+        F.max("snapshot_count").cast("long").alias("longest_spell"),
+    )

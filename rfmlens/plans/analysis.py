@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.config import FISCAL_2023
-from rfmlens.operators import cleaning, metrics, profiling, quantiles, scoring, segments, snapshots, windows
+from rfmlens.operators import cleaning, cohorts, metrics, profiling, quantiles, scoring, segments, snapshots, windows
 from rfmlens.session import materialize
 from rfmlens.sources import tables
 
@@ -348,3 +348,21 @@ def segment_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer counts per (previous segment, current segment) pair."""
     previous, current = _previous_and_current(spark, tables_dir)
     return snapshots.segment_transitions(previous, current)
+
+
+def segment_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spell of consecutive stored snapshots a customer spends in one segment."""
+    return snapshots.segment_spells(latest_segment_snapshots(spark, tables_dir))
+
+
+def segment_dwell_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long customers stay in each segment before moving, over the snapshot history."""
+    return snapshots.segment_dwell_summary(segment_dwell_time(spark, tables_dir))
+
+
+# --- cohorts ------------------------------------------------------------------------
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy again in each later month."""
+    return cohorts.cohort_retention(_lines(spark, tables_dir), WINDOW)

@@ -457,6 +457,37 @@ SELECT window_id, window_name, rfm_segment, CAST(count(*) AS BIGINT) AS customer
 FROM wseg GROUP BY window_id, window_name, rfm_segment"""
 
 #: Report name -> reference SQL.
+SEGMENT_DWELL_TIME = f"""WITH {_LATEST_CTE},
+dated AS (SELECT * FROM latest WHERE snapshot_date IS NOT NULL),
+dates AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS date_no
+          FROM (SELECT DISTINCT snapshot_date FROM dated)),
+isl AS (
+  SELECT d.customer_id, d.country, d.rfm_segment, d.snapshot_date,
+         n.date_no - row_number() OVER (PARTITION BY d.customer_id, d.country, d.rfm_segment
+                                        ORDER BY d.snapshot_date) AS spell
+  FROM dated d JOIN dates n USING (snapshot_date))
+SELECT customer_id, country, rfm_segment, min(snapshot_date) AS first_snapshot,
+  max(snapshot_date) AS last_snapshot, CAST(count(*) AS BIGINT) AS snapshot_count,
+  max(snapshot_date) = (SELECT max(snapshot_date) FROM dates) AS is_open
+FROM isl GROUP BY customer_id, country, rfm_segment, spell"""
+
+SEGMENT_DWELL_SUMMARY = f"""WITH q AS ({SEGMENT_DWELL_TIME})
+SELECT rfm_segment, CAST(count(*) AS BIGINT) AS spells,
+  CAST(count(*) FILTER (WHERE NOT is_open) AS BIGINT) AS closed_spells,
+  avg(snapshot_count) FILTER (WHERE NOT is_open) AS avg_closed_snapshots,
+  CAST(max(snapshot_count) AS BIGINT) AS longest_spell
+FROM q GROUP BY rfm_segment"""
+
+CUSTOMER_COHORT_RETENTION = f"""WITH {_LINES_CTE},
+act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS activity_month FROM pur),
+coh AS (SELECT customer_id, min(activity_month) AS cohort_month FROM act GROUP BY customer_id),
+size AS (SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM coh GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.activity_month) AS INTEGER) AS month_offset,
+  s.cohort_size, CAST(count(*) AS BIGINT) AS active_customers,
+  CAST(count(*) AS DOUBLE) / CAST(s.cohort_size AS DOUBLE) AS retention
+FROM act a JOIN coh c USING (customer_id) JOIN size s USING (cohort_month)
+GROUP BY c.cohort_month, month_offset, s.cohort_size"""
+
 REFERENCE_SQL = {
     "in_window_lines": IN_WINDOW_LINES,
     "identified_lines": IDENTIFIED_LINES,
@@ -509,6 +540,9 @@ REFERENCE_SQL = {
     "rfm_scores_by_country": RFM_SCORES_BY_COUNTRY,
     "segment_report_by_window": SEGMENT_REPORT_BY_WINDOW,
     "segment_counts_by_window": SEGMENT_COUNTS_BY_WINDOW,
+    "segment_dwell_time": SEGMENT_DWELL_TIME,
+    "segment_dwell_summary": SEGMENT_DWELL_SUMMARY,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
 }
 
 #: Lines that pass every quarantine check, as the line table of the streaming ingestion.

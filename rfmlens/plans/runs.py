@@ -8,6 +8,8 @@ end run a job into a fresh folder below the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +80,10 @@ def daily_run(
 #: Largest number of loaded_at days folded in by one Spark job while catching up.
 DAYS_PER_JOB = 92
 
+#: Files written per arrival day of state; a day is spread over this many tasks by
+#: customer hash, so one busy day never lands on a single task.
+FILES_PER_DAY = 8
+
 
 def _finished_days(spark: SparkSession, progress: str) -> set:
     if not table_exists(spark, progress):
@@ -86,7 +92,11 @@ def _finished_days(spark: SparkSession, progress: str) -> set:
 
 
 def refresh_customer_metrics(
-    lines: DataFrame, root: str, window: AnalysisWindow = WINDOW, days_per_job: int = DAYS_PER_JOB
+    lines: DataFrame,
+    root: str,
+    window: AnalysisWindow = WINDOW,
+    days_per_job: int = DAYS_PER_JOB,
+    files_per_day: int = FILES_PER_DAY,
 ) -> DataFrame:
     """Fold newly arrived lines into the customer metric table, one loaded_at day per batch.
 
@@ -105,19 +115,30 @@ def refresh_customer_metrics(
     state, progress = f"{root}/state", f"{root}/progress"
     arrival = lines.select(F.to_date("loaded_at").alias("day")).distinct()
     finished = _finished_days(spark, progress)
-    pending = sorted(r["day"] for r in arrival.collect() if r["day"] not in finished)
+    days = [r["day"] for r in arrival.collect() if r["day"] not in finished]
     purchases = purchase_lines(lines, window).withColumn("day", F.to_date("loaded_at"))
+    batches = []
+    if None in days:
+        # Lines without an arrival time form one batch of their own, folded in first.
+        batches.append(([None], F.col("loaded_at").isNull()))
+    pending = sorted(d for d in days if d is not None)
     for i in range(0, len(pending), days_per_job):
         chunk = pending[i : i + days_per_job]
-        first, last = chunk[0], chunk[-1]
-        batch = purchases.where(F.col("day").between(F.lit(first), F.lit(last)))
-        partial = batch.groupBy("day", "customer_id", "invoice_no").agg(
+        first, after_last = chunk[0], chunk[-1] + datetime.timedelta(days=1)
+        # A plain range on loaded_at reaches the Parquet scan, so a batch reads only
+        # the row groups of its arrival days instead of the whole table.
+        in_chunk = (F.col("loaded_at") >= ts(f"{first.isoformat()} 00:00:00")) & (
+            F.col("loaded_at") < ts(f"{after_last.isoformat()} 00:00:00")
+        )
+        batches.append((chunk, in_chunk))
+    for chunk, in_batch in batches:
+        partial = purchases.where(in_batch).groupBy("day", "customer_id", "invoice_no").agg(
             F.max("invoice_ts").alias("last_ts"),
             F.sum(line_value()).cast(MONEY).alias("value"),
             F.count(F.lit(1)).alias("lines"),
         )
         (
-            partial.repartition("day")
+            partial.repartition("day", F.pmod(F.xxhash64("customer_id"), F.lit(files_per_day)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

@@ -11,6 +11,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import compare
 from rfmlens.config import FISCAL_2023
@@ -155,6 +156,19 @@ def test_incremental_refresh_resumes(spark, workdir, odd, con):
     _assert_equal(result, con, ref.RFM_BY_CUSTOMER)
 
 
+def test_incremental_refresh_keeps_lines_without_arrival_time(spark, workdir, odd):
+    lines = tables.invoice_lines(spark, odd)
+    # Lines that arrived in March lose their arrival time, as if the loader failed to stamp them.
+    unstamped = lines.withColumn(
+        "loaded_at",
+        F.when(F.month("loaded_at") == 3, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("loaded_at")),
+    )
+    assert unstamped.where("loaded_at IS NULL").count() > 0
+    runs.refresh_customer_metrics(unstamped, workdir, days_per_job=40)
+    result = runs.refresh_customer_metrics(unstamped, workdir, days_per_job=40)
+    assert compare.spark_rows(result) == compare.spark_rows(metrics.rfm_by_customer(lines, FISCAL_2023))
+
+
 def test_quarantine_reasons_in_order(spark):
     # Rows made up for the test: each breaks one or more checks.
     rows = [
