@@ -10,16 +10,14 @@ from rfmlens.operators.cleaning import purchase_lines
 
 
 def active_months(lines: DataFrame, window: AnalysisWindow) -> DataFrame:
-    """One row per (customer, calendar month) with at least one purchase line in the window.
+    """Per customer, the set of calendar months with at least one purchase line in the window.
 
-    A distinct on two columns, which Spark aggregates partially before the shuffle, so a
-    customer with millions of lines leaves each map task as at most one row per month.
+    One aggregate on the customer key.  The month set is bounded by the months of the
+    window, and Spark builds it partially on every map task, so a customer with millions
+    of lines leaves each task as one short array.
     """
-    return (
-        purchase_lines(lines, window)
-        .select("customer_id", F.trunc(F.to_date("invoice_ts"), "month").alias("activity_month"))
-        .distinct()
-    )
+    month = F.trunc(F.to_date("invoice_ts"), "month")
+    return purchase_lines(lines, window).groupBy("customer_id").agg(F.collect_set(month).alias("months"))
 
 
 def cohort_retention(lines: DataFrame, window: AnalysisWindow) -> DataFrame:
@@ -31,12 +29,12 @@ def cohort_retention(lines: DataFrame, window: AnalysisWindow) -> DataFrame:
     month and ``retention`` is that number over ``cohort_size``.  Months in which no
     cohort member bought do not appear.
 
-    The first month comes from a window over each customer's active months, which hold
-    at most one row per calendar month of the window, never the customer's lines.
+    The only shuffle of lines is the customer aggregate; the counts that follow have at
+    most one row per pair of months.
     """
-    months = active_months(lines, window)
-    first = F.min("activity_month").over(Window.partitionBy("customer_id"))
-    tagged = months.select("activity_month", first.alias("cohort_month"))
+    tagged = active_months(lines, window).select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("activity_month")
+    )
     offsets = tagged.select(
         "cohort_month", F.months_between("activity_month", "cohort_month").cast("int").alias("month_offset")
     )
