@@ -35,6 +35,8 @@ BATCH_REPORTS = [
     "rfm_monthly_snapshots",
     "latest_segment_snapshots",
     "segment_transitions",
+    "customer_cohort_retention",
+    "segment_dwell_time",
 ]
 
 
@@ -64,3 +66,14 @@ def test_top_k_limits_before_the_shuffle(spark, sf0001):
 def test_grand_total_is_a_subquery(spark, sf0001):
     text = plan_text(analysis.lines_per_customer(spark, sf0001))
     assert "Subquery" in text and "Window" not in text
+
+
+def test_cohort_months_shuffle_lines_once(spark, sf0001):
+    text = plan_text(analysis.customer_cohort_retention(spark, sf0001))
+    nodes = [line.strip() for line in text.splitlines() if line.startswith("(")]
+    scan = nodes.index(next(n for n in nodes if "Scan parquet" in n))
+    after_scan = nodes[scan:]
+    # Below the explode of month sets there is exactly one exchange: the customer aggregate.
+    until_explode = after_scan[: after_scan.index(next(n for n in after_scan if "Generate" in n))]
+    assert sum("Exchange" in n for n in until_explode) == 1, text
+    assert "Not(StringStartsWith(invoice_no,C))" in text
