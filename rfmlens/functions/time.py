@@ -29,13 +29,39 @@ def ceil_div(numerator: Column, divisor: int) -> Column:
     return floor_div(numerator + F.lit(divisor - 1), divisor)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Exact microseconds from ``start`` to ``end`` (negative when ``end`` is earlier).
+
+    Subtracting two zone-less times gives a day-time interval on the wall clock, and its
+    parts add up to the span.  ``timestamp_diff`` is not used: it reads zone-less times
+    through the session time zone, which moves a wall time inside a daylight-saving gap
+    by an hour.
+    """
+    span = end - start
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), span)
+
+    return (
+        part("DAY").cast("long") * F.lit(MICROS_PER_DAY)
+        + part("HOUR").cast("long") * F.lit(MICROS_PER_HOUR)
+        + part("MINUTE").cast("long") * F.lit(60_000_000)
+        + (part("SECOND") * F.lit(1_000_000)).cast("long")
+    )
+
+
+def epoch_micros(ntz: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 on the wall clock, whatever the session zone."""
+    return micros_between(ts("1970-01-01 00:00:00"), ntz)
+
+
 def whole_periods(start: Column, end: Column, period_micros: int) -> Column:
     """Number of whole elapsed periods from ``start`` to ``end``, rounded down.
 
     Counts elapsed time, not calendar boundaries: 17:00 to the next midnight is zero
     days.  Negative spans round toward minus infinity.
     """
-    return floor_div(F.timestamp_diff("MICROSECOND", start, end), period_micros)
+    return floor_div(micros_between(start, end), period_micros)
 
 
 def whole_days(start: Column, end: Column) -> Column:

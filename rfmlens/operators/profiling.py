@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens.config import CANCEL_PREFIX, AnalysisWindow
-from rfmlens.functions.time import MICROS_PER_DAY, whole_hours
+from rfmlens.functions.time import MICROS_PER_DAY, micros_between, whole_hours
 from rfmlens.operators.cleaning import identified_lines, in_window, is_cancellation
 from rfmlens.sources.schemas import LINE_COLUMNS
 
@@ -134,7 +134,7 @@ def invoice_conflicts(lines: DataFrame) -> DataFrame:
 
 def late_lines(lines: DataFrame, allowance_hours: int = 24) -> DataFrame:
     """Lines that arrived more than ``allowance_hours`` after their invoice time."""
-    late = F.timestamp_diff("MICROSECOND", F.col("invoice_ts"), F.col("loaded_at")) > F.lit(
+    late = micros_between(F.col("invoice_ts"), F.col("loaded_at")) > F.lit(
         allowance_hours * MICROS_PER_DAY // 24
     )
     return lines.where(F.col("invoice_ts").isNotNull() & late).withColumn(

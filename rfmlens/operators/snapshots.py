@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rfmlens.functions.time import ts
+from rfmlens.functions.time import epoch_micros
 from rfmlens.operators.joins import join_null_safe
 from rfmlens.sources.schemas import SNAPSHOT_COLUMNS
 
@@ -20,7 +20,7 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     Spark aggregates partially before the shuffle, so repeated keys never pile up in
     one task.
     """
-    newest_first = F.lit(0) - F.timestamp_diff("MICROSECOND", ts("1970-01-01 00:00:00"), F.col("written_at"))
+    newest_first = F.lit(0) - epoch_micros(F.col("written_at"))
     payload = [c for c in SNAPSHOT_COLUMNS if c not in SNAPSHOT_KEY]
     pick = F.min(
         F.struct(
