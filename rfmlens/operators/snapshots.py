@@ -92,6 +92,19 @@ def merge_snapshot(stored: DataFrame, segments: DataFrame, snapshot_date: str, w
     return kept.select(*SNAPSHOT_COLUMNS).unionByName(snapshot_rows(segments, snapshot_date, written_at))
 
 
+def numbered_dates(dated: DataFrame) -> DataFrame:
+    """The distinct snapshot dates numbered 1, 2, ... in order, with the latest date.
+
+    One row per stored date; the window runs over that short list only.
+    """
+    dates = dated.select("snapshot_date").distinct()
+    return dates.select(
+        "snapshot_date",
+        F.row_number().over(Window.orderBy("snapshot_date")).alias("date_no"),
+        F.max("snapshot_date").over(Window.partitionBy()).alias("latest_date"),
+    )
+
+
 def segment_spells(latest: DataFrame) -> DataFrame:
     """Runs of consecutive stored snapshots in which a customer keeps one segment.
 
@@ -108,12 +121,7 @@ def segment_spells(latest: DataFrame) -> DataFrame:
     every other step is partitioned by customer and holds at most one row per date.
     """
     dated = latest.where(F.col("snapshot_date").isNotNull())
-    dates = dated.select("snapshot_date").distinct()
-    numbered = dates.select(
-        "snapshot_date",
-        F.row_number().over(Window.orderBy("snapshot_date")).alias("date_no"),
-        F.max("snapshot_date").over(Window.partitionBy()).alias("latest_date"),
-    )
+    numbered = numbered_dates(dated)
     rows = dated.select("customer_id", "country", "rfm_segment", "snapshot_date").join(numbered, "snapshot_date")
     along = Window.partitionBy("customer_id", "country", "rfm_segment").orderBy("snapshot_date")
     islands = rows.withColumn("spell", F.col("date_no") - F.row_number().over(along))
@@ -138,3 +146,42 @@ def segment_dwell_summary(spells: DataFrame) -> DataFrame:
         F.avg(F.when(closed, F.col("snapshot_count"))).alias("avg_closed_snapshots"),
         F.max("snapshot_count").cast("long").alias("longest_spell"),
     )
+
+
+def snapshot_transitions(latest: DataFrame) -> DataFrame:
+    """Customer counts per segment move between every pair of consecutive stored snapshots.
+
+    Each (customer_id, country) row of one snapshot is matched with its row in the next
+    stored snapshot.  ``is_new`` marks customers absent from the earlier snapshot and
+    ``is_gone`` those absent from the later one; their missing segment is NULL, kept
+    apart from a stored NULL label by the flags.  Rows without a snapshot date are left
+    out.
+
+    A full outer equi-join on the customer key and the date number: every customer has
+    at most one row per date on each side, so the join emits one row per customer and
+    pair of dates, never pairs within a group.
+    """
+    dated = latest.where(F.col("snapshot_date").isNotNull())
+    numbered = numbered_dates(dated)
+    rows = dated.select("customer_id", "country", "rfm_segment", "snapshot_date").join(
+        numbered.select("snapshot_date", "date_no"), "snapshot_date"
+    )
+    earlier = rows.select("customer_id", "country", F.col("date_no").alias("pair"), F.col("rfm_segment").alias("from_segment"))
+    later = rows.select(
+        "customer_id", "country", (F.col("date_no") - 1).alias("pair"), F.col("rfm_segment").alias("to_segment"),
+        F.lit(True).alias("in_later"),
+    )
+    marked = earlier.withColumn("in_earlier", F.lit(True))
+    joined = join_null_safe(marked, later, ["customer_id", "country", "pair"], "full")
+    counts = joined.groupBy(
+        "pair",
+        "from_segment",
+        "to_segment",
+        F.col("in_earlier").isNull().alias("is_new"),
+        F.col("in_later").isNull().alias("is_gone"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+    first = numbered.select(F.col("date_no").alias("pair"), F.col("snapshot_date").alias("from_snapshot"))
+    second = numbered.select((F.col("date_no") - 1).alias("pair"), F.col("snapshot_date").alias("to_snapshot"))
+    return counts.join(first, "pair").join(second, "pair").select(
+        "from_snapshot", "to_snapshot", "from_segment", "to_segment", "is_new", "is_gone", "customers"
+    )

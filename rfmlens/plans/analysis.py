@@ -360,6 +360,11 @@ def segment_dwell_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.segment_dwell_summary(segment_dwell_time(spark, tables_dir))
 
 
+def snapshot_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segment moves between every pair of consecutive stored snapshots."""
+    return snapshots.snapshot_transitions(latest_segment_snapshots(spark, tables_dir))
+
+
 # --- cohorts ------------------------------------------------------------------------
 
 

@@ -478,6 +478,21 @@ SELECT rfm_segment, CAST(count(*) AS BIGINT) AS spells,
   CAST(max(snapshot_count) AS BIGINT) AS longest_spell
 FROM q GROUP BY rfm_segment"""
 
+SNAPSHOT_TRANSITIONS = f"""WITH {_LATEST_CTE},
+dated AS (SELECT * FROM latest WHERE snapshot_date IS NOT NULL),
+dates AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS date_no
+          FROM (SELECT DISTINCT snapshot_date FROM dated)),
+r AS (SELECT d.customer_id, d.country, d.rfm_segment, n.date_no FROM dated d JOIN dates n USING (snapshot_date)),
+j AS (
+  SELECT coalesce(a.date_no, b.date_no - 1) AS pair, a.rfm_segment AS from_segment, b.rfm_segment AS to_segment,
+         a.date_no IS NULL AS is_new, b.date_no IS NULL AS is_gone
+  FROM r a FULL JOIN r b
+    ON a.customer_id = b.customer_id AND a.country IS NOT DISTINCT FROM b.country AND b.date_no = a.date_no + 1)
+SELECT f.snapshot_date AS from_snapshot, t.snapshot_date AS to_snapshot, from_segment, to_segment, is_new, is_gone,
+  CAST(count(*) AS BIGINT) AS customers
+FROM j JOIN dates f ON f.date_no = j.pair JOIN dates t ON t.date_no = j.pair + 1
+GROUP BY ALL"""
+
 CUSTOMER_COHORT_RETENTION = f"""WITH {_LINES_CTE},
 act AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS activity_month FROM pur),
 coh AS (SELECT customer_id, min(activity_month) AS cohort_month FROM act GROUP BY customer_id),
@@ -543,6 +558,7 @@ REFERENCE_SQL = {
     "segment_dwell_time": SEGMENT_DWELL_TIME,
     "segment_dwell_summary": SEGMENT_DWELL_SUMMARY,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
+    "snapshot_transitions": SNAPSHOT_TRANSITIONS,
 }
 
 #: Lines that pass every quarantine check, as the line table of the streaming ingestion.

@@ -1,4 +1,4 @@
-"""Segment spells over a snapshot history and purchase cohorts, on hand-made rows.
+"""Segment spells and transitions over a snapshot history, and purchase cohorts, on hand-made rows.
 
 All rows are made up for the test.  Each result is checked against a brute-force walk
 written in plain Python.
@@ -81,6 +81,30 @@ def test_dwell_summary_counts_only_closed_spells(spark):
     assert rows[None].longest_spell == 2
 
 
+def _brute_transitions():
+    dates = sorted({d for d, *_ in HISTORY if d is not None})
+    labels = defaultdict(dict)
+    for d, c, k, s in HISTORY:
+        if d is not None:
+            labels[(c, k)][d] = s
+    counts = defaultdict(int)
+    for by_date in labels.values():
+        for before, after in zip(dates, dates[1:]):
+            if before in by_date or after in by_date:
+                move = (before, after, by_date.get(before), by_date.get(after), before not in by_date, after not in by_date)
+                counts[move] += 1
+    return sorted(((*k, n) for k, n in counts.items()), key=repr)
+
+
+def test_transitions_match_brute_force(spark):
+    latest = snapshots.latest_snapshots(_snapshot_frame(spark))
+    got = [tuple(r) for r in snapshots.snapshot_transitions(latest).collect()]
+    assert sorted(got, key=repr) == _brute_transitions()
+    assert (D[1], D[2], "Loyal", "At Risk", False, False, 1) in got
+    assert (D[0], D[1], "New", None, False, True, 1) in got
+    assert (D[3], D[4], None, "Best", True, False, 1) in got
+
+
 WINDOW = AnalysisWindow("2023-01-01 00:00:00", "2024-01-01 00:00:00", "2024-01-01 00:00:00")
 
 # (invoice, time, customer, quantity, price)

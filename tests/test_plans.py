@@ -37,6 +37,7 @@ BATCH_REPORTS = [
     "segment_transitions",
     "customer_cohort_retention",
     "segment_dwell_time",
+    "snapshot_transitions",
 ]
 
 
