@@ -73,5 +73,18 @@ def whole_hours(start: Column, end: Column) -> Column:
 
 
 def next_midnight(ts_col: Column) -> Column:
-    """Midnight at the end of the calendar day of ``ts_col``."""
-    return F.date_trunc("day", ts_col) + F.expr("INTERVAL 1 DAY")
+    """Midnight at the end of the calendar day of ``ts_col``, zone-less.
+
+    Built from the date, because ``date_trunc`` returns a time in the session zone.
+    """
+    return F.date_add(F.to_date(ts_col), 1).cast("timestamp_ntz")
+
+
+def month_start(ts_col: Column) -> Column:
+    """Midnight at the start of the calendar month of ``ts_col``, zone-less."""
+    return F.trunc(F.to_date(ts_col), "month").cast("timestamp_ntz")
+
+
+def next_month_start(ts_col: Column) -> Column:
+    """Midnight at the start of the month after the one of ``ts_col``, zone-less."""
+    return F.add_months(F.trunc(F.to_date(ts_col), "month"), 1).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.config import CANCEL_PREFIX, AnalysisWindow
 from rfmlens.functions.money import MONEY, sum_value, to_cents
-from rfmlens.functions.time import as_column, whole_days
+from rfmlens.functions.time import as_column, month_start, next_month_start, whole_days
 from rfmlens.operators.cleaning import identified_lines, is_cancellation, purchase_lines
 
 
@@ -162,8 +162,8 @@ def approx_customers_by_country(lines: DataFrame, window: AnalysisWindow, rsd: f
 
 def monthly_as_of_bucket(ts_col: Column) -> Column:
     """The first month start at or after ``ts_col``: the earliest monthly as-of it counts in."""
-    month_start = F.date_trunc("month", ts_col)
-    return F.when(ts_col == month_start, month_start).otherwise(month_start + F.expr("INTERVAL 1 MONTH"))
+    start = month_start(ts_col)
+    return F.when(ts_col == start, start).otherwise(next_month_start(ts_col))
 
 
 def rfm_monthly_snapshots(lines: DataFrame, start: str, as_ofs: Sequence[str]) -> DataFrame:

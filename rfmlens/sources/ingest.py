@@ -20,7 +20,7 @@ QUARANTINE_COLUMNS = [*LINE_COLUMNS, "reason"]
 
 
 def with_invoice_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("invoice_month", F.date_format("invoice_ts", "yyyy-MM"))
+    return lines.withColumn("invoice_month", F.date_format(F.to_date("invoice_ts"), "yyyy-MM"))
 
 
 def _land(stream: DataFrame, table_path: str, checkpoint: str, name: str) -> None:

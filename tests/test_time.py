@@ -10,8 +10,18 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rfmlens.functions.time import epoch_micros, micros_between, whole_days, whole_hours
+from rfmlens.functions.time import (
+    epoch_micros,
+    micros_between,
+    month_start,
+    next_midnight,
+    next_month_start,
+    whole_days,
+    whole_hours,
+)
+from rfmlens.operators.metrics import monthly_as_of_bucket
 
 CASES = [
     ("2023-02-16 14:49:00", "2023-03-12 02:00:18.974062"),  # end inside the spring gap
@@ -51,3 +61,27 @@ def test_spans_follow_the_wall_clock(spans):
         assert row.hours == want // 3_600_000_000, (a, b)
         assert row.days == want // 86_400_000_000, (a, b)
         assert row.epoch == _wall_micros("1970-01-01 00:00:00", b), b
+
+
+def test_midnights_and_month_starts_stay_zone_less(spark):
+    rows = [
+        (dt.datetime(2023, 3, 12, 2, 30),),  # inside the spring gap
+        (dt.datetime(2023, 3, 1, 0, 0),),  # exactly a month start
+        (dt.datetime(2023, 11, 5, 1, 30),),  # in the repeated hour
+        (dt.datetime(2023, 12, 31, 23, 59, 59, 999999),),
+    ]
+    frame = spark.createDataFrame(rows, "t timestamp_ntz").select(
+        next_midnight(F.col("t")).alias("midnight"),
+        month_start(F.col("t")).alias("month"),
+        next_month_start(F.col("t")).alias("next_month"),
+        monthly_as_of_bucket(F.col("t")).alias("bucket"),
+    )
+    assert all(isinstance(f.dataType, T.TimestampNTZType) for f in frame.schema.fields)
+    got = [tuple(r) for r in frame.collect()]
+    day = dt.datetime
+    assert got == [
+        (day(2023, 3, 13), day(2023, 3, 1), day(2023, 4, 1), day(2023, 4, 1)),
+        (day(2023, 3, 2), day(2023, 3, 1), day(2023, 4, 1), day(2023, 3, 1)),
+        (day(2023, 11, 6), day(2023, 11, 1), day(2023, 12, 1), day(2023, 12, 1)),
+        (day(2024, 1, 1), day(2023, 12, 1), day(2024, 1, 1), day(2024, 1, 1)),
+    ]
