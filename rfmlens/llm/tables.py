@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +28,12 @@ def with_fields(df: DataFrame, result: Column, fields: list[str]) -> DataFrame:
 def text_bytes(column: str = "text") -> Column:
     """The text as UTF-8 bytes, the form in which Python workers read it fastest; null is empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once.
+
+    The optimizer may put a column's whole expression wherever the column stands, also into a
+    function that runs for every word; a variable of a function stays what it is.
+    """
+    return F.transform(F.array(value), use)[0]
