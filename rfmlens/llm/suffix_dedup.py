@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,36 +121,57 @@ def _marked_passages(docs: DataFrame, marked: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(found, "doc_id long, start long, anchor long, passage binary")
 
 
+_RUNS = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32()), ("first", pa.int64())]))
+
+
+def _first_of_strings(texts: list[bytes], low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each LENGTH-byte string of the passages, its passage and the least ``low`` of all that hold it."""
+    text, sizes = b"".join(texts), np.array([len(t) for t in texts], np.int64)
+    ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(texts)), sizes)
+    starts = np.arange(len(text)) + LENGTH <= ends[owner]
+    order = suffix_order(text)
+    order = order[starts[order]]
+    heads = np.flatnonzero(np.append(True, ~equal_next(text, order, LENGTH)))
+    first = np.zeros(len(text), np.int64)
+    first[order] = np.repeat(np.minimum.reduceat(low[owner[order]], heads), np.diff(np.append(heads, len(order))))
+    return owner[starts], first[starts]
+
+
 def _first_holders(distinct: DataFrame, n_tasks: int) -> DataFrame:
-    """For each distinct passage, the first document that holds each of its strings.
+    """For each distinct passage, runs of strings and the first document that holds them.
 
-    Only passages with a string that some other, earlier document holds are returned.
+    Only passages that some later document holds in part are returned.
     """
 
     def sort(table: pa.Table) -> pa.Table:
         anchors, low, high = (table[c].to_numpy() for c in ("anchor", "low", "high"))
-        # Anchors of one document only were marked by chance.
-        _, place = np.unique(anchors, return_inverse=True)
-        least, most = np.full(len(anchors), low.max()), np.full(len(anchors), low.min())
+        _, place, different = np.unique(anchors, return_inverse=True, return_counts=True)
+        least, most = np.full(len(different), low.max()), np.full(len(different), low.min())
         np.minimum.at(least, place, low)
         np.maximum.at(most, place, high)
-        rows = np.flatnonzero(least[place] < most[place])
-        texts = table["passage"].take(pa.array(rows)).to_pylist()
-        low, high, text = low[rows], high[rows], b"".join(texts)
-        sizes = np.array([len(t) for t in texts], np.int64)
-        begins, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes)
-        order = suffix_order(text)
-        order = order[order + LENGTH <= (begins + sizes)[owner[order]]] if len(order) else order
-        first = np.zeros(len(text), np.int64)
-        if len(order):
-            heads = np.flatnonzero(np.append(True, ~equal_next(text, order, LENGTH)))
-            first[order] = np.repeat(np.minimum.reduceat(low[owner[order]], heads), np.diff(np.append(heads, len(order))))
-        out = [first[b:b + n - LENGTH + 1] for b, n in zip(begins.tolist(), sizes.tolist())]
-        useful = [i for i, own in enumerate(out) if own.min() < high[i]]
-        return pa.table({"passage_id": table["passage_id"].take(pa.array(rows[useful], pa.int64())), "first": pa.array([out[i] for i in useful], pa.list_(pa.int64()))})
+        # Anchors of one document only were marked by chance.
+        shared = least[place] < most[place]
+        # The only passage of an anchor has nothing to be compared with.
+        alone = np.flatnonzero(shared & (different[place] == 1))
+        several = np.flatnonzero(shared & (different[place] > 1))
+        owner, first = alone, low[alone]
+        sizes = pa.compute.binary_length(table["passage"]).to_numpy().astype(np.int64) - LENGTH + 1
+        at, n = np.zeros(len(alone), np.int64), sizes[alone]
+        if len(several):
+            own, holder = _first_of_strings(table["passage"].take(pa.array(several)).to_pylist(), low[several])
+            heads = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (holder[1:] != holder[:-1])))
+            begins = np.cumsum(sizes[several]) - sizes[several]
+            owner, first = np.append(owner, several[own[heads]]), np.append(first, holder[heads])
+            at, n = np.append(at, heads - begins[own[heads]]), np.append(n, np.diff(np.append(heads, len(own))))
+        useful = first < high[owner]
+        owner, at, n, first = owner[useful], at[useful], n[useful], first[useful]
+        heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else owner
+        runs = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(first)], fields=list(_RUNS.value_type))
+        runs = pa.ListArray.from_arrays(pa.array(np.append(heads, len(owner)).astype(np.int32)), runs, type=_RUNS)
+        return pa.table({"passage": table["passage"].take(pa.array(owner[heads], pa.int64())), "runs": runs})
 
     dealt = distinct.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(n_tasks)))
-    return dealt.groupBy("task").applyInArrow(sort, "passage_id binary, first array<long>")
+    return dealt.groupBy("task").applyInArrow(sort, "passage binary, runs array<struct<at:int,n:int,first:long>>")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -165,11 +187,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_bits = min(MOST_BITS, max(LEAST_BITS, 1 << int(total).bit_length()))
     found = _marked_passages(known, shared_anchors(known, n_bits))
-    found = materialize(found.withColumn("passage_id", F.unhex(F.md5("passage"))))
-    distinct = found.groupBy("passage_id").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("anchor").alias("anchor"), F.min("passage").alias("passage"))
+    found = materialize(found)
+    distinct = found.groupBy("anchor", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     first = _first_holders(distinct, max(1, total // TASK_BYTES))
-    covered = F.filter(F.transform("first", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)), lambda at: at.isNotNull())
-    places = found.select("doc_id", "start", "passage_id").join(first, "passage_id").select("doc_id", covered.alias("places"))
+    digest = F.unhex(F.md5("passage")).alias("digest")
+    earlier = F.filter("runs", lambda r: r["first"] < F.col("doc_id"))
+    places = found.select("doc_id", "start", digest).join(first.select("runs", digest), "digest")
+    places = places.select("doc_id", F.transform(earlier, lambda r: F.struct((F.col("start") + r["at"]).alias("at"), r["n"].alias("n"))).alias("places"))
     places = places.where(F.size("places") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
     kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
@@ -180,10 +204,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             change = np.zeros(len(text) + 1, np.int64)
             if own.is_valid:
                 # Rows that repeat a doc_id may have another text, which these places exceed.
-                starts = own.values.to_numpy()
-                starts = starts[starts + LENGTH <= len(text)]
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + LENGTH, -1)
+                starts, n = (own.values.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+                ends = starts + n + LENGTH - 1
+                np.add.at(change, starts[ends <= len(text)], 1)
+                np.add.at(change, ends[ends <= len(text)], -1)
             gone = np.cumsum(change)[:-1] > 0
             spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
