@@ -81,14 +81,15 @@ def daily_run(
 DAYS_PER_JOB = 92
 
 #: Files written per arrival day of state; a day is spread over this many tasks by
-#: customer hash, so one busy day never lands on a single task.
+#: customer and invoice hash, so one busy day or customer never lands on a single task.
 FILES_PER_DAY = 8
 
 
-def _finished_days(spark: SparkSession, progress: str) -> set:
+def _finished_days(spark: SparkSession, progress: str) -> dict:
+    """The number of lines that each finished arrival day had when it was folded in."""
     if not table_exists(spark, progress):
-        return set()
-    return {row["day"] for row in spark.read.parquet(progress).select("day").distinct().collect()}
+        return {}
+    return {row["day"]: row["lines"] for row in spark.read.schema("lines long, day date").parquet(progress).collect()}
 
 
 def refresh_customer_metrics(
@@ -102,20 +103,22 @@ def refresh_customer_metrics(
 
     State: ``root/state/day=<d>`` holds, for the purchase lines that arrived on day
     ``d``, one row per (customer, invoice) with its latest time, value and line count.
-    ``root/progress`` lists the finished days.  A run processes the unfinished days
-    oldest first, up to ``days_per_job`` of them per Spark job, writes their state
-    partitions (replacing any half-written ones from a stopped run) and only then
-    records them as finished, so every input row counts exactly once.  The metric
+    ``root/progress`` lists the finished days with their number of lines.  A run processes
+    the days that are new or have more lines than before, oldest first, up to
+    ``days_per_job`` of them per Spark job, writes their state partitions whole (replacing
+    those of an earlier or a stopped run) and only then records them as finished, so every
+    input row counts exactly once.  The metric
     table ``root/customer_metrics`` is then rebuilt from the state, where an invoice
     seen on several days counts once in frequency.
 
-    The list of arrival days (one value per calendar day) is the only thing collected.
+    The arrival days with their counts (one row per calendar day) are all that is collected.
     """
     spark = lines.sparkSession
     state, progress = f"{root}/state", f"{root}/progress"
-    arrival = lines.select(F.to_date("loaded_at").alias("day")).distinct()
+    arrival = lines.groupBy(F.to_date("loaded_at").alias("day")).count()
+    counts = {r["day"]: r["count"] for r in arrival.collect()}
     finished = _finished_days(spark, progress)
-    days = [r["day"] for r in arrival.collect() if r["day"] not in finished]
+    days = [day for day, n in counts.items() if finished.get(day) != n]
     purchases = purchase_lines(lines, window).withColumn("day", F.to_date("loaded_at"))
     batches = []
     if None in days:
@@ -138,14 +141,14 @@ def refresh_customer_metrics(
             F.count(F.lit(1)).alias("lines"),
         )
         (
-            partial.repartition("day", F.pmod(F.xxhash64("customer_id"), F.lit(files_per_day)))
+            partial.repartition("day", F.pmod(F.xxhash64("customer_id", "invoice_no"), F.lit(files_per_day)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(state)
         )
-        done = spark.createDataFrame([(d,) for d in chunk], "day date")
-        done.write.mode("append").parquet(progress)
+        done = spark.createDataFrame([(counts[d], d) for d in chunk], "lines long, day date")
+        done.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(progress)
 
     if table_exists(spark, state):
         merged = (

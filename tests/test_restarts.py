@@ -6,8 +6,11 @@ in two waves; streams process one file per trigger, so each wave is several batc
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -169,6 +172,40 @@ def test_incremental_refresh_keeps_lines_without_arrival_time(spark, workdir, od
     assert compare.spark_rows(result) == compare.spark_rows(metrics.rfm_by_customer(lines, FISCAL_2023))
 
 
+def test_incremental_refresh_takes_the_rest_of_a_day(spark, workdir):
+    # Lines made up for the test: one in the morning, two more that afternoon, and the same without arrival time.
+    schema = "invoice_no string, stock_code string, description string, quantity long, invoice_ts timestamp_ntz, unit_price decimal(18,4), customer_id long, country string, loaded_at timestamp_ntz"
+    line = lambda no, customer, price, hour: (no, "s", "d", 1, dt.datetime(2023, 5, 1, 9), Decimal(price), customer, "UK", hour and dt.datetime(2023, 5, 2, hour))
+    lines = [line("1", 1, "5", 10), line("2", 1, "7", 15), line("3", 2, "9", 16), line("4", 3, "1", None), line("5", 3, "2", None)]
+    for known in ([lines[0], lines[3]], lines, lines):
+        frame = spark.createDataFrame(known, schema)
+        result = runs.refresh_customer_metrics(frame, workdir)
+        assert compare.spark_rows(result) == compare.spark_rows(metrics.rfm_by_customer(frame, FISCAL_2023))
+
+
+def test_daily_sales_do_not_depend_on_file_order(spark, tmp_path):
+    # Lines made up for the test; the third file holds the earliest arrivals and a very large value.
+    day = lambda d, h=0: dt.datetime(2023, 3, d, h)
+    rows = [
+        [("1", day(1, 9), day(1, 10), "5")], [("2", day(9, 9), day(9, 10), "1")], [("3", day(1, 8), day(1, 9), "2000000000000000"), ("4", day(1, 8), day(4, 1), "8")],
+        [("C5", day(1, 8), day(1, 9), "3")], [("6", day(20, 9), day(20, 9), "3")],
+    ]
+    got = []
+    for order, step in (([0, 1, 2, 3, 4], 1), ([4, 2, 0, 1, 3], 2), ([0, 1, 2, 3, 4], 5)):
+        root = str(tmp_path / f"{order[0]}{step}")
+        for turn, k in enumerate(order):
+            table = [{"invoice_no": no, "stock_code": "s", "description": "d", "quantity": int(price), "invoice_ts": at, "unit_price": Decimal(1), "customer_id": 1, "country": "UK", "loaded_at": came} for no, at, came, price in rows[k]]
+            os.makedirs(f"{root}/in", exist_ok=True)
+            written = pa.Table.from_pylist(table)
+            money = written.schema.get_field_index("unit_price")
+            written = written.set_column(money, "unit_price", written["unit_price"].cast(pa.decimal128(18, 4)))
+            pq.write_table(written, f"{root}/in/{turn}.parquet")
+            os.utime(f"{root}/in/{turn}.parquet", (1_700_000_000 + turn, 1_700_000_000 + turn))
+        jobs.run_daily_sales_stream(spark, f"{root}/in", root, max_files_per_trigger=step)
+        got.append(sorted((r.sales_date.day, r.lines, r.revenue) for r in jobs.read_daily_sales(spark, root).collect()))
+    assert got[0] == got[1] == got[2] == [(1, 2, Decimal("2000000000000005")), (9, 1, Decimal(1))]
+
+
 def test_quarantine_reasons_in_order(spark):
     # Rows made up for the test: each breaks one or more checks.
     rows = [
