@@ -55,13 +55,8 @@ def publish_run(segments: DataFrame, counts: DataFrame, root: str, run_date: str
     run replaces its own partition only.
     """
     for name, frame in (("segments", segments), ("segment_counts", counts)):
-        (
-            frame.withColumn("run_date", F.lit(run_date).cast("date"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_date")
-            .parquet(f"{root}/{name}")
-        )
+        # Written straight to its partition, so that a run without rows replaces the old one too.
+        frame.write.mode("overwrite").parquet(f"{root}/{name}/run_date={run_date}")
 
 
 def read_published(spark: SparkSession, root: str, name: str, run_date: str, columns) -> DataFrame:
@@ -74,13 +69,6 @@ def read_published_segments(spark: SparkSession, root: str, run_date: str) -> Da
     return read_published(spark, root, "segments", run_date, cols)
 
 
-def _write_snapshots(frame: DataFrame, store: str, mode: str) -> None:
-    writer = frame.select(*SNAPSHOT_COLUMNS).write.mode(mode).partitionBy("snapshot_date")
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(store)
-
-
 def read_snapshot_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(SEGMENT_SNAPSHOT_SCHEMA).parquet(store).select(*SNAPSHOT_COLUMNS)
 
@@ -100,5 +88,6 @@ def upsert_snapshot(segments: DataFrame, store: str, snapshot_date: str, written
     dates are not touched.
     """
     stamp = written_at if written_at is not None else F.localtimestamp()
-    _write_snapshots(snapshot_rows(segments, snapshot_date, stamp), store, "overwrite")
+    rows = snapshot_rows(segments, snapshot_date, stamp).select(*SNAPSHOT_COLUMNS).drop("snapshot_date")
+    rows.write.mode("overwrite").parquet(f"{store}/snapshot_date={snapshot_date}")
 

@@ -9,21 +9,15 @@ from pyspark.sql import functions as F
 def publish_version(table: DataFrame, path: str, batch_id: int) -> None:
     """Write ``table`` as version ``batch_id`` of the published table at ``path``.
 
-    A re-run of the same micro-batch after a failure replaces its own version (dynamic
-    partition overwrite), so the output is exactly-once.  Readers take the newest
-    version; each version is committed whole before it becomes visible.
+    A re-run of the same micro-batch after a failure replaces its own version, also if it
+    has no rows, so the output is exactly-once.  Readers take the newest version.
     """
-    (
-        table.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    table.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_latest(spark: SparkSession, path: str, columns) -> DataFrame:
     """The newest published version of a table."""
     versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("batch_id").alias("v"))
-    return versions.where(F.col("batch_id") == newest.scalar()).select(*columns)
+    # A version without rows has no row to name it, so the names of its files count as well.
+    newest = max(int(f.rpartition("/batch_id=")[2].partition("/")[0]) for f in versions.inputFiles())
+    return versions.where(F.col("batch_id") == newest).select(*columns)

@@ -183,6 +183,22 @@ def test_incremental_refresh_takes_the_rest_of_a_day(spark, workdir):
         assert compare.spark_rows(result) == compare.spark_rows(metrics.rfm_by_customer(frame, FISCAL_2023))
 
 
+def test_runs_without_purchases_replace_what_was_stored(spark, workdir, odd):
+    lines, none = tables.invoice_lines(spark, odd), tables.invoice_lines(spark, odd).where("false")
+    for known in (lines, none):
+        runs.publish_segments(known, workdir)
+        stored = export.read_published_segments(spark, workdir, "2024-01-01")
+        export.upsert_snapshot(stored, f"{workdir}/snapshots", "2024-01-01")
+    assert stored.count() == 0 and export.read_snapshot_store(spark, f"{workdir}/snapshots").count() == 0
+
+
+def test_stream_without_purchases_gives_an_empty_table(spark, workdir, monthly_files):
+    month, part = monthly_files[0]
+    _deliver(os.path.join(workdir, "landing"), [(month, part.slice(0, 0))])
+    jobs.run_rfm_stream(spark, os.path.join(workdir, "landing"), workdir)
+    assert jobs.read_rfm(spark, workdir).count() == 0
+
+
 def test_daily_sales_do_not_depend_on_file_order(spark, tmp_path):
     # Lines made up for the test; the third file holds the earliest arrivals and a very large value.
     day = lambda d, h=0: dt.datetime(2023, 3, d, h)
