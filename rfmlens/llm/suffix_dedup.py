@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from rfmlens.llm.shingles import groups
 from rfmlens.llm.suffix_array import equal_next, suffix_order
 from rfmlens.llm.tables import read_table, text_bytes
-from rfmlens.session import materialize
 
 LENGTH = 50
 ANCHOR = 16
@@ -100,8 +99,12 @@ def shared_anchors(docs: DataFrame, n_bits: int) -> np.ndarray:
     return marked
 
 
-def _marked_passages(docs: DataFrame, marked: np.ndarray) -> DataFrame:
-    """doc_id, start, anchor and passage (the bytes of its strings) for every marked anchor."""
+def _marked_passages(docs: DataFrame, marked: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """The text around each marked anchor: every occurrence, and passages with their documents.
+
+    The first has doc_id, start, anchor and passage.  The second has anchor, passage, low and
+    high (the least and largest doc_id), already combined within a batch.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(marked)
 
     def found(batches):
@@ -118,7 +121,15 @@ def _marked_passages(docs: DataFrame, marked: np.ndarray) -> DataFrame:
                     names=["doc_id", "start", "anchor", "passage"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(found, "doc_id long, start long, anchor long, passage binary")
+    def combined(batches):
+        for batch in found(batches):
+            ids = pa.table({"anchor": batch["anchor"], "passage": batch["passage"], "low": batch["doc_id"], "high": batch["doc_id"]})
+            ids = ids.group_by(["anchor", "passage"]).aggregate([("low", "min"), ("high", "max")])
+            yield from ids.rename_columns({"low_min": "low", "high_max": "high"}).combine_chunks().to_batches()
+
+    docs = docs.select("doc_id", "text")
+    every = docs.mapInArrow(found, "doc_id long, start long, anchor long, passage binary")
+    return every, docs.mapInArrow(combined, "anchor long, passage binary, low long, high long")
 
 
 _RUNS = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32()), ("first", pa.int64())]))
@@ -137,7 +148,7 @@ def _first_of_strings(texts: list[bytes], low: np.ndarray) -> tuple[np.ndarray,
     return owner[starts], first[starts]
 
 
-def _first_holders(distinct: DataFrame, n_tasks: int) -> DataFrame:
+def _first_holders(held: DataFrame, n_tasks: int) -> DataFrame:
     """For each distinct passage, runs of strings and the first document that holds them.
 
     Only passages that some later document holds in part are returned.
@@ -168,10 +179,12 @@ def _first_holders(distinct: DataFrame, n_tasks: int) -> DataFrame:
         heads = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else owner
         runs = pa.StructArray.from_arrays([pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(first)], fields=list(_RUNS.value_type))
         runs = pa.ListArray.from_arrays(pa.array(np.append(heads, len(owner)).astype(np.int32)), runs, type=_RUNS)
-        return pa.table({"passage": table["passage"].take(pa.array(owner[heads], pa.int64())), "runs": runs})
+        return table.select(["anchor", "passage"]).take(pa.array(owner[heads], pa.int64())).append_column("runs", runs)
 
-    dealt = distinct.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(n_tasks)))
-    return dealt.groupBy("task").applyInArrow(sort, "passage binary, runs array<struct<at:int,n:int,first:long>>")
+    # Dealt out by task once, for both the grouping of equal passages and the sorting.
+    dealt = held.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(n_tasks))).repartition("task")
+    distinct = dealt.groupBy("task", "anchor", "passage").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return distinct.groupBy("task").applyInArrow(sort, "anchor long, passage binary, runs array<struct<at:int,n:int,first:long>>")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -186,13 +199,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     known = docs.where("doc_id is not null")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_bits = min(MOST_BITS, max(LEAST_BITS, 1 << int(total).bit_length()))
-    found = _marked_passages(known, shared_anchors(known, n_bits))
-    found = materialize(found)
-    distinct = found.groupBy("anchor", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    first = _first_holders(distinct, max(1, total // TASK_BYTES))
-    digest = F.unhex(F.md5("passage")).alias("digest")
+    # Passages are larger than the text, so they are found twice rather than stored.
+    found, combined = _marked_passages(known, shared_anchors(known, n_bits))
+    first = _first_holders(combined, max(1, total // TASK_BYTES))
+    digest = F.xxhash64("passage").alias("digest")
     earlier = F.filter("runs", lambda r: r["first"] < F.col("doc_id"))
-    places = found.select("doc_id", "start", digest).join(first.select("runs", digest), "digest")
+    places = found.select("doc_id", "start", "anchor", digest).join(first.select("runs", "anchor", digest), ["anchor", "digest"])
     places = places.select("doc_id", F.transform(earlier, lambda r: F.struct((F.col("start") + r["at"]).alias("at"), r["n"].alias("n"))).alias("places"))
     places = places.where(F.size("places") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
     kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
