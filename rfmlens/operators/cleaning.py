@@ -22,11 +22,6 @@ def in_window(lines: DataFrame, window: AnalysisWindow) -> DataFrame:
     return lines.where(F.col("invoice_ts").between(ts(window.start), ts(window.end)))
 
 
-def in_range(lines: DataFrame, start: Column, end: Column) -> DataFrame:
-    """As :func:`in_window` with bounds given as columns (for per-window runs)."""
-    return lines.where((F.col("invoice_ts") >= start) & (F.col("invoice_ts") <= end))
-
-
 def identified(lines: DataFrame) -> DataFrame:
     """Lines that carry a customer; guest checkouts drop out."""
     return lines.where(F.col("customer_id").isNotNull())

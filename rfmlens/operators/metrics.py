@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.config import CANCEL_PREFIX, AnalysisWindow
@@ -138,16 +138,21 @@ def invoice_totals(lines: DataFrame, window: AnalysisWindow) -> DataFrame:
 
 
 def monthly_revenue_by_country(lines: DataFrame, window: AnalysisWindow) -> DataFrame:
-    """Purchase revenue, invoices and customers per calendar month and country."""
+    """Purchase revenue, invoices and customers per calendar month and country.
+
+    Lines are summed up per invoice first, so that the distinct counts run over invoices.
+    """
     return (
         purchase_lines(lines, window)
         .withColumn("month", F.trunc(F.to_date("invoice_ts"), "month"))
+        .groupBy("month", "country", "invoice_no", "customer_id")
+        .agg(F.count(F.lit(1)).alias("lines"), sum_value().alias("value"))
         .groupBy("month", "country")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("lines").alias("lines"),
             F.count_distinct("invoice_no").alias("invoices"),
             F.count_distinct("customer_id").alias("customers"),
-            sum_value().alias("revenue"),
+            F.sum("value").cast(MONEY).alias("revenue"),
         )
     )
 
@@ -170,39 +175,26 @@ def rfm_monthly_snapshots(lines: DataFrame, start: str, as_ofs: Sequence[str]) -
     """Customer metrics as of each month start, over all purchases since ``start``.
 
     Each line belongs to the first as-of instant at or after its time and to every later
-    one.  Lines are pre-aggregated per (customer, first as-of) and each invoice is
-    assigned once to the as-of of its earliest line; only those small partial rows are
-    expanded to the later as-of instants, at most ``len(as_ofs)`` copies each, and summed.
+    one.  Lines are summed up once per (customer, invoice, first as-of), and an invoice counts
+    from the as-of of its earliest line.  Only sums per customer and first as-of are expanded
+    to the later as-of instants, at most ``len(as_ofs)`` copies each.
     """
     last = as_ofs[-1]
     window = AnalysisWindow(start, last, last)
     instants = F.array(*[as_column(a) for a in as_ofs])
     base = purchase_lines(lines, window).withColumn("bucket", monthly_as_of_bucket(F.col("invoice_ts")))
 
-    def spread(df: DataFrame) -> DataFrame:
-        return df.withColumn("as_of", F.explode(F.filter(instants, lambda a: a >= F.col("bucket"))))
-
-    per_bucket = base.groupBy("customer_id", "bucket").agg(
-        F.max("invoice_ts").alias("last_ts"),
-        sum_value().alias("monetary"),
-    )
-    money_recency = spread(per_bucket).groupBy("as_of", "customer_id").agg(
-        F.max("last_ts").alias("last_ts"),
-        F.sum("monetary").cast(MONEY).alias("monetary"),
+    invoices = base.groupBy("customer_id", "invoice_no", "bucket").agg(F.max("invoice_ts").alias("last_ts"), sum_value().alias("monetary"))
+    first = F.min("bucket").over(Window.partitionBy("customer_id", "invoice_no"))
+    per_bucket = invoices.withColumn("new", (F.col("bucket") == first).cast("long")).groupBy("customer_id", "bucket").agg(
+        F.max("last_ts").alias("last_ts"), F.sum("new").alias("new"), F.sum("monetary").cast(MONEY).alias("monetary")
     )
-    first_seen = base.groupBy("customer_id", "invoice_no").agg(F.min("bucket").alias("bucket"))
-    invoices = (
-        first_seen.groupBy("customer_id", "bucket")
-        .agg(F.count(F.lit(1)).alias("new_invoices"))
-        .transform(spread)
+    return (
+        per_bucket.withColumn("as_of", F.explode(F.filter(instants, lambda a: a >= F.col("bucket"))))
         .groupBy("as_of", "customer_id")
-        .agg(F.sum("new_invoices").cast("long").alias("frequency"))
-    )
-    return money_recency.join(invoices, ["as_of", "customer_id"]).select(
-        "as_of",
-        "customer_id",
-        whole_days(F.col("last_ts"), F.col("as_of")).alias("recency"),
-        "frequency",
-        "monetary",
+        .agg(
+            whole_days(F.max("last_ts"), F.col("as_of")).alias("recency"),
+            F.sum("new").alias("frequency"),
+            F.sum("monetary").cast(MONEY).alias("monetary"),
+        )
     )
-

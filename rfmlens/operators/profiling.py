@@ -118,15 +118,22 @@ def customer_country_conflicts(purchases: DataFrame) -> DataFrame:
 
 
 def invoice_conflicts(lines: DataFrame) -> DataFrame:
-    """Invoice numbers whose lines disagree on customer, country or time."""
+    """Invoice numbers whose lines disagree on customer, country or time.
+
+    Lines that agree are counted first, so that the distinct counts run over about one row
+    per invoice.
+    """
+    compared = ["invoice_no", "customer_id", "country", "invoice_ts"]
     return (
         lines.where(F.col("invoice_no").isNotNull())
+        .groupBy(*compared)
+        .agg(F.count(F.lit(1)).alias("lines"))
         .groupBy("invoice_no")
         .agg(
             _distinct_with_null("customer_id").alias("customers"),
             _distinct_with_null("country").alias("countries"),
             _distinct_with_null("invoice_ts").alias("stamps"),
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("lines").alias("lines"),
         )
         .where((F.col("customers") > 1) | (F.col("countries") > 1) | (F.col("stamps") > 1))
     )

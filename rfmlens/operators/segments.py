@@ -181,7 +181,13 @@ def segments_by_rule_set(fm_scored: DataFrame, rules: DataFrame) -> DataFrame:
     return out
 
 
-def rule_set_counts(labelled: DataFrame) -> DataFrame:
-    """Rows per (rule set, label), unmatched rows under a NULL label, with set totals."""
-    counts = labelled.groupBy("rule_set", "label").agg(F.count(F.lit(1)).alias("customer_cnt"))
+def rule_set_counts(scored: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows per (rule set, label), unmatched rows under a NULL label, with set totals.
+
+    Rows are counted per score cell first; only these cells, 125 at most, meet the rules.
+    """
+    scores = ["r_score", "f_score", "m_score"]
+    cells = scored.groupBy(*scores).agg(F.count(F.lit(1)).alias("customers"))
+    labelled = join_null_safe(cells, rule_decisions(rules), scores)
+    counts = labelled.groupBy("rule_set", "label").agg(F.sum("customers").alias("customer_cnt"))
     return counts.withColumn("set_total", F.sum("customer_cnt").over(Window.partitionBy("rule_set")).cast("long"))

@@ -83,15 +83,6 @@ def snapshot_rows(segments: DataFrame, snapshot_date: str, written_at: Column) -
     )
 
 
-def merge_snapshot(stored: DataFrame, segments: DataFrame, snapshot_date: str, written_at: Column) -> DataFrame:
-    """The history after replacing one snapshot date with this run's rows.
-
-    Other dates stay exactly as stored, repeats and conflicting rows included.
-    """
-    kept = stored.where(~F.col("snapshot_date").eqNullSafe(F.lit(snapshot_date).cast("date")))
-    return kept.select(*SNAPSHOT_COLUMNS).unionByName(snapshot_rows(segments, snapshot_date, written_at))
-
-
 def numbered_dates(dated: DataFrame) -> DataFrame:
     """The distinct snapshot dates numbered 1, 2, ... in order, with the latest date.
 

@@ -1,71 +1,102 @@
-"""The whole segmentation repeated for many report windows in one distributed job."""
+"""The whole segmentation repeated for many report windows in one distributed job.
+
+The bounds of all windows cut time into intervals.  Lines are summed up per interval and
+invoice first; only these sums are copied to the windows that cover their interval.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rfmlens.config import CANCEL_PREFIX
-from rfmlens.functions.money import to_cents
+from rfmlens.functions.money import MONEY, sum_value, to_cents
+from rfmlens.functions.time import ts, whole_days
 from rfmlens.operators.cleaning import identified, not_cancelled
-from rfmlens.operators.metrics import rfm_metrics
-from rfmlens.operators.scoring import CUT_PERCENTS, METRICS, apply_scores, group_cutpoints
-from rfmlens.operators.segments import label_detailed, segment_counts_by
-from rfmlens.sources.schemas import SEGMENT_COLUMNS
 from rfmlens.operators.joins import join_null_safe
 from rfmlens.operators.quantiles import DEFAULT_ACCURACY
+from rfmlens.operators.scoring import CUT_PERCENTS, METRICS, apply_scores, group_cutpoints
+from rfmlens.operators.segments import label_detailed, segment_counts_by
 from rfmlens.session import materialize
+from rfmlens.sources.schemas import SEGMENT_COLUMNS
 
 WINDOW_KEYS = ["window_id", "window_name", "as_of_ts"]
+SCORE_COLUMNS = SEGMENT_COLUMNS[2:-1]
+
 
-#: Largest number of (window, day) rows broadcast to the line scan.
-MAX_BROADCAST_WINDOW_DAYS = 1_000_000
+def _bounds_passed(instant: Column, starts: set[datetime], ends: set[datetime]) -> Column:
+    """Number of the interval an instant lies in: how many starts it has reached and ends it is past."""
 
+    def count(stamps: set[datetime], passed) -> Column:
+        return F.size(F.filter(F.array(*[ts(str(s)) for s in sorted(stamps)]), passed))
 
-def window_days(windows: DataFrame) -> DataFrame:
-    """Each window with ``start_ts <= end_ts`` expanded to the calendar days it touches."""
-    valid = windows.where(F.col("start_ts") <= F.col("end_ts"))
-    days = F.sequence(F.to_date("start_ts"), F.to_date("end_ts"), F.expr("INTERVAL 1 DAY"))
-    return valid.select(*WINDOW_KEYS, "start_ts", "end_ts", F.explode(days).alias("day"))
+    return count(starts, lambda s: s <= instant) + count(ends, lambda e: e < instant)
 
 
-def lines_by_window(lines: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every line paired with each window that contains it (bounds inclusive).
+def metrics_by_window(purchases: DataFrame, windows: DataFrame) -> DataFrame:
+    """Recency, frequency and unrounded monetary value per window, customer and country.
 
-    A range join written as an equi-join on the calendar day plus an exact bound test,
-    so each line meets only the windows of its own day.  The (window, day) table is
-    broadcast when its row count is within bound, otherwise both sides are shuffled
-    on the day.
+    Both bounds of a window are inclusive; one that ends before it starts has no rows.  The
+    window table is a short list kept by people, so its bounds are collected: they become a
+    time range that reaches the scan.
     """
-    days = window_days(windows)
-    n_days = days.count()
-    side = F.broadcast(days) if n_days <= MAX_BROADCAST_WINDOW_DAYS else days
-    keyed = lines.withColumn("day", F.to_date("invoice_ts"))
-    joined = keyed.join(side, "day")
-    return joined.where((F.col("invoice_ts") >= F.col("start_ts")) & (F.col("invoice_ts") <= F.col("end_ts"))).drop(
-        "day", "start_ts", "end_ts"
+    windows = windows.where("start_ts <= end_ts")
+    bounds = windows.select("start_ts", "end_ts").distinct().collect()
+    if not bounds:
+        # No instant lies in any window; one made-up bound keeps the plan and its schema.
+        purchases, bounds = purchases.limit(0), [(datetime(1970, 1, 1), datetime(1970, 1, 1))]
+    starts, ends = {b[0] for b in bounds}, {b[1] for b in bounds}
+    interval = lambda column: _bounds_passed(F.col(column), starts, ends)
+    covered = windows.select(*WINDOW_KEYS, F.explode(F.sequence(interval("start_ts"), interval("end_ts"))).alias("interval"))
+    invoices = (
+        purchases.where(F.col("invoice_ts").between(ts(str(min(starts))), ts(str(max(ends)))))
+        .groupBy(interval("invoice_ts").alias("interval"), "customer_id", "country", "invoice_no")
+        .agg(F.max("invoice_ts").alias("last_ts"), sum_value().alias("value"))
+    )
+    return invoices.join(covered, "interval").groupBy(*WINDOW_KEYS, "customer_id", "country").agg(
+        whole_days(F.max("last_ts"), F.col("as_of_ts")).alias("recency"),
+        F.count_distinct("invoice_no").alias("frequency"),
+        F.sum("value").cast(MONEY).alias("monetary"),
     )
 
 
-def segments_by_window(
+def scores_by_window(
     lines: DataFrame, windows: DataFrame, prefix: str = CANCEL_PREFIX, accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
-    """Detailed segments per report window, each with its own bounds, as-of and cut points.
-
-    All windows run in one job: metrics are grouped by window as well as customer and
-    country, and the exact quartiles are computed per window.
-    """
-    purchases = not_cancelled(identified(lines), prefix)
-    scoped = lines_by_window(purchases, windows)
-    metrics = rfm_metrics(scoped, F.col("as_of_ts"), [*WINDOW_KEYS, "customer_id", "country"])
+    """Scores per report window, customer and country, with exact cut points of each window."""
+    metrics = metrics_by_window(not_cancelled(identified(lines), prefix), windows)
     table = materialize(metrics.withColumn("monetary", to_cents(F.col("monetary"))))
     cuts = group_cutpoints(table, ["window_id"], "exact", accuracy)
     joined = join_null_safe(table, cuts, ["window_id"], "left")
-    cut_cols = {m: [F.col(f"{m}_p{p}") for p in CUT_PERCENTS] for m in METRICS}
-    labelled = label_detailed(apply_scores(joined, cut_cols))
+    return apply_scores(joined, {m: [F.col(f"{m}_p{p}") for p in CUT_PERCENTS] for m in METRICS})
+
+
+def segments_by_window(
+    lines: DataFrame, windows: DataFrame, prefix: str = CANCEL_PREFIX, accuracy: int = DEFAULT_ACCURACY
+) -> DataFrame:
+    """Detailed segments per report window, each with its own bounds, as-of and cut points."""
+    labelled = label_detailed(scores_by_window(lines, windows, prefix, accuracy))
     return labelled.select("window_id", "window_name", *SEGMENT_COLUMNS)
 
 
+def score_history(lines: DataFrame, windows: DataFrame) -> DataFrame:
+    """Every customer and country under every window, to follow them across periods.
+
+    Metrics and scores are NULL where a window has no purchase of theirs; customers without
+    any purchase in any window are left out.
+    """
+    own = F.struct("window_id", *SCORE_COLUMNS)
+    customers = scores_by_window(lines, windows).groupBy("customer_id", "country").agg(F.collect_list(own).alias("held"))
+    listed = [F.struct(F.lit(w.window_id).cast("long").alias("id"), F.lit(w.window_name).cast("string").alias("name")) for w in windows.collect()]
+    every = customers.withColumn("window", F.explode(F.array(*listed).cast("array<struct<id:bigint,name:string>>")))
+    scores = F.get(F.filter("held", lambda h: h["window_id"] == F.col("window.id")), F.lit(0))
+    return every.withColumn("scores", scores).select(
+        F.col("window.id").alias("window_id"), F.col("window.name").alias("window_name"), "customer_id", "country", *[f"scores.{c}" for c in SCORE_COLUMNS]
+    )
+
+
 def segment_counts_by_window(segments: DataFrame) -> DataFrame:
     """Segment sizes per report window with the window's total."""
     return segment_counts_by(segments, ["window_id", "window_name"], "total_customers")

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.config import FISCAL_2023
-from rfmlens.operators import cleaning, cohorts, metrics, profiling, quantiles, scoring, segments, snapshots, windows
+from rfmlens.config import FISCAL_2023, AnalysisWindow
+from rfmlens.operators import (
+    categories, cleaning, cohorts, metrics, outlook, profiling, quantiles, scoring, segments, snapshots, windows,
+)
 from rfmlens.session import materialize
 from rfmlens.sources import tables
 
@@ -25,6 +27,10 @@ PROBE_INSTANT = "2024-01-01 00:00:00"
 PROBE_DATE = "2024-01-01"
 #: The stored snapshot the current run is compared with.
 PREVIOUS_SNAPSHOT = "2023-12-01"
+#: Quarter starts at which segments are tested against later purchases.
+BACKTEST_AS_OFS = ("2023-04-01 00:00:00", "2023-07-01 00:00:00", "2023-10-01 00:00:00")
+#: The quarter whose purchase frequency the revenue forecast carries on.
+RECENT_QUARTER = AnalysisWindow("2023-10-01 00:00:00", "2024-01-01 00:00:00")
 #: Month starts at which the monthly metric snapshots are taken.
 MONTHLY_AS_OFS = tuple(f"{y}-{m:02d}-01 00:00:00" for y, m in [(2023, i) for i in range(2, 13)] + [(2024, 1)])
 
@@ -119,11 +125,6 @@ def country_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.country_profile(_lines(spark, tables_dir), WINDOW)
 
 
-def quarantine_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines missing a field the metrics need, with the first reason (not written)."""
-    return profiling.quarantined(_lines(spark, tables_dir))
-
-
 # --- metrics ----------------------------------------------------------------------
 
 
@@ -304,7 +305,7 @@ def segments_by_rule_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_set_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment sizes under each stored rule set."""
-    return segments.rule_set_counts(segments_by_rule_set(spark, tables_dir))
+    return segments.rule_set_counts(rfm_scores(spark, tables_dir), tables.segment_rules(spark, tables_dir))
 
 
 # --- report windows -----------------------------------------------------------------
@@ -320,6 +321,29 @@ def segment_counts_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.segment_counts_by_window(segment_report_by_window(spark, tables_dir))
 
 
+def rfm_scores_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics and scores of every customer under each stored report window, gaps included."""
+    return windows.score_history(_lines(spark, tables_dir), tables.report_windows(spark, tables_dir))
+
+
+# --- outlook ------------------------------------------------------------------------
+
+
+def segment_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each segment bought again in the following quarter."""
+    return outlook.segment_backtest(_lines(spark, tables_dir), WINDOW.start, BACKTEST_AS_OFS)
+
+
+def segment_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected spend of each segment in the quarter after the window."""
+    return outlook.segment_revenue_forecast(customer_segment_table(spark, tables_dir), _lines(spark, tables_dir), RECENT_QUARTER)
+
+
+def customer_category_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product category that each customer spends most on."""
+    return categories.main_categories(purchase_lines(spark, tables_dir), tables.products(spark, tables_dir))
+
+
 # --- snapshot history -----------------------------------------------------------------
 
 

@@ -53,7 +53,7 @@ def daily_run(
 
     1. Ingest the files not loaded yet into ``root/lines`` and copy lines missing a
        required field to ``root/quarantine`` (exactly once per file).
-    2. Score and label the whole line table.
+    2. Score and label the customers, reading only the months of the window.
     3. Store the segment table and its counts under the as-of date (``root/published``),
        each replaced in one commit.
     4. Replace the as-of date in the snapshot store ``root/snapshots`` (seeded from
@@ -62,7 +62,7 @@ def daily_run(
     Returns the stored segment table.
     """
     ingest.ingest_lines(spark, source_path, f"{root}/lines", f"{root}/_checkpoints", quarantine_path=f"{root}/quarantine")
-    lines = ingest.read_line_table(spark, f"{root}/lines")
+    lines = ingest.read_line_table(spark, f"{root}/lines", window)
     published = f"{root}/published"
     run_date = _run_date(window)
     detailed, _ = segment_tables(lines, window)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rfmlens.config import AnalysisWindow
 from rfmlens.operators.profiling import quarantined, valid_lines
 from rfmlens.sources.files import read_file_stream, run_until_drained
 from rfmlens.sources.schemas import INVOICE_LINE_SCHEMA, LINE_COLUMNS
@@ -58,9 +59,15 @@ def ingest_lines(
         _land(quarantined(bad), quarantine_path, checkpoint, "quarantine")
 
 
-def read_line_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The ingested line table with its declared nine columns."""
-    return spark.read.parquet(table_path).select(*[F.col(f.name).cast(f.dataType) for f in INVOICE_LINE_SCHEMA.fields])
+def read_line_table(spark: SparkSession, table_path: str, window: AnalysisWindow | None = None) -> DataFrame:
+    """The ingested line table with its declared nine columns.
+
+    With a window, only the partitions of its months are read; they may hold lines outside it.
+    """
+    table = spark.read.parquet(table_path)
+    if window is not None:
+        table = table.where(F.col("invoice_month").between(window.start[:7], window.end[:7]))
+    return table.select(*[F.col(f.name).cast(f.dataType) for f in INVOICE_LINE_SCHEMA.fields])
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

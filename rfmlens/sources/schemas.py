@@ -60,6 +60,15 @@ REPORT_WINDOW_SCHEMA = T.StructType(
     ]
 )
 
+PRODUCT_SCHEMA = T.StructType(
+    [
+        T.StructField("stock_code", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("list_price", T.DecimalType(18, 4)),
+        T.StructField("is_service", T.BooleanType()),
+    ]
+)
+
 #: Columns of the final segment table, in order.
 SEGMENT_COLUMNS = [
     "customer_id",

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from rfmlens.sources.schemas import (
     INVOICE_LINE_SCHEMA,
+    PRODUCT_SCHEMA,
     REPORT_WINDOW_SCHEMA,
     SEGMENT_RULE_SCHEMA,
     SEGMENT_SNAPSHOT_SCHEMA,
@@ -47,3 +48,8 @@ def segment_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named analysis windows for repeated runs."""
     return read_typed(spark, table_path(tables_dir, "report_windows"), REPORT_WINDOW_SCHEMA)
+
+
+def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product master: one row per stock code."""
+    return read_typed(spark, table_path(tables_dir, "products"), PRODUCT_SCHEMA)
