@@ -503,6 +503,54 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.activity_month)
 FROM act a JOIN coh c USING (customer_id) JOIN size s USING (cohort_month)
 GROUP BY c.cohort_month, month_offset, s.cohort_size"""
 
+RFM_SCORES_BY_WINDOW = f"""WITH {_WINDOW_SEG}
+SELECT w.window_id, w.window_name, c.customer_id, c.country, s.recency, s.frequency, s.monetary,
+  s.r_score, s.f_score, s.m_score, s.rfm_score
+FROM report_windows w CROSS JOIN (SELECT DISTINCT customer_id, country FROM wseg) c
+LEFT JOIN wseg s ON s.window_id = w.window_id AND s.customer_id = c.customer_id AND s.country IS NOT DISTINCT FROM c.country"""
+
+SEGMENT_BACKTEST = f"""WITH report_windows AS (
+  SELECT month AS window_id, CAST(month AS VARCHAR) AS window_name, {_START} AS start_ts,
+    make_timestamp(2023, month, 1, 0, 0, 0) AS end_ts, make_timestamp(2023, month, 1, 0, 0, 0) AS as_of_ts
+  FROM (VALUES (4), (7), (10)) t(month)),
+{_WINDOW_SEG},
+later AS (
+  SELECT w.window_id, pur.customer_id, pur.country, sum({_VALUE}) AS spend
+  FROM pur JOIN report_windows w ON pur.invoice_ts > w.as_of_ts AND pur.invoice_ts <= w.as_of_ts + INTERVAL 3 MONTH
+  GROUP BY ALL)
+SELECT w.as_of_ts AS as_of, g.rfm_segment, count(*) AS customer_cnt, count(l.customer_id) AS returned,
+  count(l.customer_id) / count(*) AS return_rate, CAST(sum(l.spend) AS DECIMAL(38,4)) AS next_spend
+FROM wseg g JOIN report_windows w ON w.window_id = g.window_id
+LEFT JOIN later l ON l.window_id = g.window_id AND l.customer_id = g.customer_id AND l.country IS NOT DISTINCT FROM g.country
+GROUP BY w.as_of_ts, g.rfm_segment"""
+
+SEGMENT_REVENUE_FORECAST = f"""WITH {_SEGMENTS_CTE},
+recent AS (
+  SELECT customer_id, country, count(DISTINCT invoice_no) AS n FROM pur
+  WHERE invoice_ts >= TIMESTAMP '2023-10-01 00:00:00' GROUP BY ALL),
+g AS (
+  SELECT rfm_segment, count(*) AS customer_cnt, CAST(coalesce(sum(n), 0) AS BIGINT) AS recent_invoices,
+    CAST(sum(monetary) AS DOUBLE) / sum(frequency) FILTER (monetary IS NOT NULL) AS avg_basket
+  FROM seg LEFT JOIN recent r ON r.customer_id = seg.customer_id AND r.country IS NOT DISTINCT FROM seg.country
+  GROUP BY rfm_segment)
+SELECT rfm_segment, customer_cnt, recent_invoices, recent_invoices / customer_cnt AS recent_frequency, avg_basket,
+  recent_invoices * avg_basket AS expected_spend
+FROM g"""
+
+CUSTOMER_CATEGORY_SEGMENTS = f"""WITH {_LINES_CTE},
+spend AS (
+  SELECT customer_id, coalesce(nullif(lower(trim(p.category)), ''), 'uncategorised') AS category,
+    CAST(coalesce(sum({_VALUE}), 0) AS DECIMAL(38,4)) AS spend
+  FROM pur LEFT JOIN products p ON p.stock_code = pur.stock_code
+  WHERE NOT coalesce(p.is_service, false) GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY spend DESC, category) AS place,
+    sum(greatest(spend, 0)) OVER (PARTITION BY customer_id) AS positive, count(*) OVER (PARTITION BY customer_id) AS category_cnt
+  FROM spend)
+SELECT customer_id, category AS main_category, spend AS main_spend,
+  CASE WHEN spend > 0 THEN CAST(spend AS DOUBLE) / CAST(positive AS DOUBLE) END AS spend_share, category_cnt
+FROM ranked WHERE place = 1"""
+
 REFERENCE_SQL = {
     "in_window_lines": IN_WINDOW_LINES,
     "identified_lines": IDENTIFIED_LINES,
@@ -559,6 +607,10 @@ REFERENCE_SQL = {
     "segment_dwell_summary": SEGMENT_DWELL_SUMMARY,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION,
     "snapshot_transitions": SNAPSHOT_TRANSITIONS,
+    "rfm_scores_by_window": RFM_SCORES_BY_WINDOW,
+    "segment_backtest": SEGMENT_BACKTEST,
+    "segment_revenue_forecast": SEGMENT_REVENUE_FORECAST,
+    "customer_category_segments": CUSTOMER_CATEGORY_SEGMENTS,
 }
 
 #: Lines that pass every quarantine check, as the line table of the streaming ingestion.

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("invoice_lines", "segment_snapshots", "segment_rules", "report_windows")
+TABLES = ("invoice_lines", "segment_snapshots", "segment_rules", "report_windows", "products")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

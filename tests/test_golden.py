@@ -12,8 +12,9 @@ from decimal import Decimal
 import pytest
 
 from rfmlens.config import AnalysisWindow
-from rfmlens.operators import cleaning, metrics, profiling, scoring, segments
-from rfmlens.sources.schemas import INVOICE_LINE_SCHEMA
+from rfmlens.operators import cleaning, metrics, profiling, scoring, segments, windows
+from rfmlens.plans import analysis
+from rfmlens.sources.schemas import INVOICE_LINE_SCHEMA, REPORT_WINDOW_SCHEMA
 
 WINDOW = AnalysisWindow("2010-12-01 00:00:00", "2011-12-01 00:00:00", "2011-12-01 00:00:00")
 LOADED = dt.datetime(2012, 1, 1)
@@ -132,3 +133,79 @@ def test_segment_counts_sum_to_total(lines):
     assert sum(r.customer_cnt for r in counts) == 6
     assert {r.total_customers for r in counts} == {6}
     assert [r.customer_cnt for r in counts] == sorted((r.customer_cnt for r in counts), reverse=True)
+
+
+def test_ranges_of_all_lines(lines):
+    assert tuple(profiling.range_profile(lines).first()) == (
+        dt.datetime(2010, 12, 1), dt.datetime(2011, 12, 1, 8), -2, 4, Decimal("-4.0000"), Decimal("99.0000"),
+    )
+
+
+def test_lines_per_customer_are_ordered(lines):
+    got = [tuple(r) for r in profiling.lines_per_customer(lines, WINDOW).collect()]
+    assert got == [(1, 4, 12), (None, 2, 12), (3, 2, 12), (4, 2, 12), (2, 1, 12), (5, 1, 12)]
+
+
+def test_metrics_report_is_ordered_by_customer(spark, sf0001):
+    ids = [r.customer_id for r in analysis.rfm_by_customer(spark, sf0001).collect()]
+    assert ids and ids == sorted(ids)
+
+
+def test_recency_of_each_purchase(lines):
+    got = sorted((r.customer_id, r.recency) for r in metrics.purchase_recency(lines, WINDOW).collect())
+    assert got == [(1, 0), (1, 365), (2, 0), (3, 9), (3, 30), (4, 60), (5, 334)]
+
+
+def test_cancellations_against_signs(lines):
+    got = {tuple(r)[:3]: r.line_count for r in profiling.cancellation_check(lines, WINDOW).collect()}
+    assert got == {
+        (False, False, False): 5,
+        (True, True, False): 1,
+        (False, False, True): 1,
+        (None, False, False): 1,
+        (False, True, False): 1,
+        (False, None, False): 1,
+    }
+
+
+def test_segment_summary(lines):
+    table = segments.detailed_segments(scoring.rfm_scores(metrics.rfm_by_customer_country(lines, WINDOW)))
+    got = {r.rfm_segment: tuple(r)[1:] for r in segments.segment_summary(table).collect()}
+    assert got["Other Customers"] == (3, 0.5, 33.0, 1.0, 0.0, Decimal("0.00"), 0.0)
+    assert got["Slipping / Lost Customers"] == (1, pytest.approx(1 / 6), 334.0, 1.0, None, None, None)
+    assert got["Best Customers"][5:] == (Decimal("30.00"), pytest.approx(30 / 31.01))
+
+
+@pytest.fixture(scope="module")
+def report_windows(spark):
+    until, evening = dt.datetime(2011, 11, 30, 17), dt.datetime(2011, 12, 1, 7, 59, 59)
+    as_of = dt.datetime(2011, 12, 1)
+    rows = [(1, "until", dt.datetime(2010, 12, 1), until, as_of), (2, "from", until, evening, as_of), (3, "backwards", evening, until, as_of)]
+    return spark.createDataFrame(rows, REPORT_WINDOW_SCHEMA)
+
+
+def test_windows_that_share_an_instant(lines, report_windows):
+    purchases = cleaning.not_cancelled(cleaning.identified(lines))
+    got = {(r.window_id, r.customer_id, r.country): (r.recency, r.frequency, r.monetary) for r in windows.metrics_by_window(purchases, report_windows).collect()}
+    assert got == {
+        (1, 1, "UK"): (0, 2, Decimal("30.0000")),
+        (1, 3, "UK"): (30, 1, Decimal("-4.0000")),
+        (1, 3, "DE"): (9, 1, Decimal("10.0000")),
+        (1, 4, "UK"): (60, 1, Decimal("-6.0000")),
+        (1, 5, "UK"): (334, 1, None),
+        (2, 1, "UK"): (0, 1, Decimal("20.0000")),
+        (2, 2, "FR"): (0, 1, Decimal("1.0050")),
+    }
+
+
+def test_score_history_shows_gaps(lines, report_windows):
+    rows = windows.score_history(lines, report_windows).collect()
+    assert len(rows) == 18
+    assert sum(r.frequency is None for r in rows) == 11
+    assert {r.rfm_score for r in rows if r.window_id == 3} == {None}
+
+
+def test_no_valid_window_gives_no_rows(lines, report_windows):
+    backwards = report_windows.where("window_id = 3")
+    assert windows.segments_by_window(lines, backwards).count() == 0
+    assert windows.score_history(lines, backwards.limit(0)).count() == 0

@@ -38,6 +38,10 @@ BATCH_REPORTS = [
     "customer_cohort_retention",
     "segment_dwell_time",
     "snapshot_transitions",
+    "rfm_scores_by_window",
+    "segment_backtest",
+    "segment_revenue_forecast",
+    "customer_category_segments",
 ]
 
 
@@ -78,3 +82,12 @@ def test_cohort_months_shuffle_lines_once(spark, sf0001):
     until_explode = after_scan[: after_scan.index(next(n for n in after_scan if "Generate" in n))]
     assert sum("Exchange" in n for n in until_explode) == 1, text
     assert "Not(StringStartsWith(invoice_no,C))" in text
+
+
+@pytest.mark.parametrize("name", ["rfm_monthly_snapshots", "monthly_revenue_by_country", "invoice_conflicts"])
+def test_lines_are_scanned_once_and_summed_before_the_shuffle(spark, sf0001, name):
+    text = plan_text(getattr(analysis, name)(spark, sf0001))
+    nodes = [line.strip() for line in text.splitlines() if line.startswith("(")]
+    assert sum("Scan parquet" in n for n in nodes) == 1
+    before = nodes[: nodes.index(next(n for n in nodes if "Exchange" in n))]
+    assert any("HashAggregate" in n for n in before) and not any("Expand" in n for n in before), text
