@@ -8,6 +8,8 @@ a word ends where the second chunk's own encoding also has an end; from there it
 
 from __future__ import annotations
 
+from typing import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from rfmlens.llm.tables import read_table, with_fields
 CUT_BITS, WINDOW = 10, 16
 #: Characters of chunks that a task remembers.
 MEMO_CHARS = 32 << 20
+#: Values of a batch that a task holds as Python objects at once.
+SLICE = 256
 
 
 def cuts(text: str) -> list[int]:
@@ -36,18 +40,37 @@ def cuts(text: str) -> list[int]:
     return [0, *ends[ends < len(codes)].tolist(), len(codes)]
 
 
+class Pieces:
+    """The bytes that each token id of a vocabulary stands for."""
+
+    def __init__(self, merges: Merges) -> None:
+        pieces = [merges.bytes.get(i, b"") for i in range(max(merges.bytes) + 1)]
+        self._sizes = np.array([len(p) for p in pieces], np.int64)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._bytes = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def decode(self, ids: bytes) -> bytes:
+        """The UTF-8 bytes that the ids stand for."""
+        tokens = np.frombuffer(ids, np.uint32)
+        sizes = self._sizes[tokens]
+        first = np.cumsum(sizes) - sizes
+        return self._bytes[np.repeat(self._starts[tokens] - first, sizes) + np.arange(sizes.sum())].tobytes()
+
+
 class Codec:
-    """Encodes and decodes by one vocabulary and remembers words and chunks."""
+    """Encodes by one vocabulary and remembers words and chunks."""
 
     def __init__(self, vocabulary: str) -> None:
         self.merges = Merges(vocabulary)
         self.ids = WordMemo(self._word)
         self._chunks: dict[str, tuple[bytes, str]] = {}
         self._held = 0
-        pieces = [self.merges.bytes.get(i, b"") for i in range(max(self.merges.bytes) + 1)]
-        self._sizes = np.array([len(p) for p in pieces], np.int64)
-        self._starts = np.cumsum(self._sizes) - self._sizes
-        self._pieces = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def forget(self) -> None:
+        """Drop all remembered words and chunks."""
+        self.ids.clear()
+        self._chunks.clear()
+        self._held = 0
 
     def _word(self, word: str) -> bytes:
         return np.array([s for s in self.merges.merge(word)[0] if s >= 0], np.uint32).tobytes()
@@ -109,13 +132,6 @@ class Codec:
             out += map(self.ids.__getitem__, self.merges.words(tail))
         return b"".join(out)
 
-    def decode(self, ids: bytes) -> bytes:
-        """The UTF-8 bytes that the ids stand for."""
-        tokens = np.frombuffer(ids, np.uint32)
-        sizes = self._sizes[tokens]
-        first = np.cumsum(sizes) - sizes
-        return self._pieces[np.repeat(self._starts[tokens] - first, sizes) + np.arange(sizes.sum())].tobytes()
-
 
 _codecs: dict[int, Codec] = {}
 
@@ -128,6 +144,14 @@ def _codec(key: int, vocabulary: str) -> Codec:
     return _codecs[key]
 
 
+def _changed(batches: Iterator[pa.Array], change, kind: pa.DataType) -> Iterator[pa.Array]:
+    """Batches with every value changed; at the end, unused memory goes back to the system."""
+    for batch in batches:
+        parts = [batch.slice(at, SLICE) for at in range(0, max(1, len(batch)), SLICE)]
+        yield pa.concat_arrays([pa.array([change(v) for v in part.to_pylist()], kind) for part in parts])
+    pa.default_memory_pool().release_unused()
+
+
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Add token_ids for column text: little-endian unsigned 32-bit integers in a binary column.
 
@@ -138,9 +162,10 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     sent, key = docs.sparkSession.sparkContext.broadcast(vocabulary), hash(vocabulary)
 
     @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(key, sent.value)
-        return pa.array([codec.encode(t) for t in texts.to_pylist()], pa.binary())
+        yield from _changed(batches, codec.encode, pa.binary())
+        codec.forget()  # the worker lives on and may serve other work
 
     return with_fields(docs, F.struct(ids(F.coalesce(F.col("text"), F.lit(""))).alias("token_ids")), ["token_ids"])
 
@@ -150,12 +175,11 @@ def decode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     A null token_ids gives an empty text.  One column named decoded is replaced.
     """
-    sent, key = docs.sparkSession.sparkContext.broadcast(vocabulary), hash(vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(Pieces(Merges(vocabulary)))
 
     @F.arrow_udf("string")
-    def texts(ids: pa.Array) -> pa.Array:
-        codec = _codec(key, sent.value)
-        return pa.array([codec.decode(i).decode("utf-8", "replace") for i in ids.to_pylist()], pa.string())
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _changed(batches, lambda ids: sent.value.decode(ids).decode("utf-8", "replace"), pa.string())
 
     return with_fields(docs, F.struct(texts(F.coalesce(F.col("token_ids"), F.lit(b""))).alias("decoded")), ["decoded"])
 
