@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.llm.bpe import read_vocabulary
 from rfmlens.llm.bpe_codec import encoding_report
-from rfmlens.llm.decontamination import remove_contaminated
+from rfmlens.llm.decontamination import items_with_full_window, remove_contaminated
 from rfmlens.llm.language_id import UNKNOWN, identify_documents
 from rfmlens.llm.line_dedup import drop_repeated_lines
 from rfmlens.llm.minhash_dedup import near_duplicates
@@ -41,8 +41,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark table."""
-    return remove_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
+    """Documents that hold no ten-word passage of the benchmark table.
+
+    Shorter items, such as a one-word answer, also stand in texts that have nothing to do with
+    the benchmark, so they are no reason to drop or change a document.
+    """
+    return remove_contaminated(docs, items_with_full_window(read_table(spark, tables_dir, "benchmark")))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def _window(words: Column, at: Column, size: int) -> list[Column]:
     return [words[at + (k - 1)] for k in range(size)]
 
 
+def items_with_full_window(benchmark: DataFrame) -> DataFrame:
+    """The items of at least ten words, whose windows hardly occur in a text by chance."""
+    return benchmark.where(F.size(_words("text")) >= WINDOW_WORDS)
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Distinct windows of the items: size, joined words, hash and the items that hold them.
 

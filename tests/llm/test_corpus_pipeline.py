@@ -24,6 +24,15 @@ def test_each_stage_takes_effect(spark, sf0001):
     assert 150 < len(ids[3]) < 200
 
 
+def test_short_benchmark_items_leave_documents_whole(spark, workdir):
+    ten = "one two three four five six seven eight nine ten"
+    items = [(1, "Yes"), (2, "the red house"), (3, ten), (4, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Yes, the red house is old."), (2, f"So: {ten}!"), (3, None)], "doc_id long, text string")
+    left = corpus_pipeline.without_benchmarks(spark, docs, workdir).collect()
+    assert sorted(map(tuple, left)) == [(1, "Yes, the red house is old."), (3, None)]
+
+
 def test_run_returns_the_last_stage(spark, sf0001):
     got = corpus_pipeline.run(spark, sf0001)
     assert got.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and got.count() > 100
