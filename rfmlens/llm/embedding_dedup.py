@@ -124,7 +124,9 @@ def link_embeddings(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     sizes with each other.  Rows that repeat a vec_id are one vector; without vec_id a row
     has no links and is kept.
     """
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+    # Adding zero turns -0.0 into 0.0, so that equal vectors also print alike.
+    zero = F.lit(0).cast(rows.schema["embedding"].dataType.elementType)
+    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", lambda x: x + zero).alias("embedding"))
     vectors = materialize(unit_vectors(rows))
     width = vectors.agg(F.max("size")).first()[0] or 1
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(vectors, width))

@@ -48,6 +48,11 @@ def test_links_equal_all_cosines(spark, monkeypatch):
     assert linked(spark, rows) == plain(rows)
 
 
+def test_negative_zeros_equal_zeros(spark):
+    rows = [(1, [0.0, 1.0, 2.0]), (2, [-0.0, 1.0, 2.0]), (3, [-0.0, 1.0, 2.001]), (4, [5.0, -0.0, -0.0])]
+    assert linked(spark, rows) == plain(rows) == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
+
+
 def test_no_rows_and_no_id(spark):
     assert linked(spark, []) == []
     assert linked(spark, [(None, [1.0, 2.0])]) == [(None, 0, None, True)]
