@@ -46,7 +46,8 @@ def passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
     least = eight[:n + LENGTH - ANCHOR] * np.uint64(0x9E3779B97F4A7C15) + eight[8:n + LENGTH - ANCHOR + 8] * np.uint64(0xC2B2AE3D27D4EB4F)
     least = (least ^ (least >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    least = least >> _PLACE << _PLACE | np.arange(len(least), dtype=np.uint64)  # of equal ones, the first
+    # Of equal ones, the first.  Places may start again at 0: only those in one string are compared.
+    least = least >> _PLACE << _PLACE | np.arange(len(least), dtype=np.uint64) & np.uint64((1 << 24) - 1)
     width = 1
     while 2 * width <= LENGTH - ANCHOR + 1:
         least = np.minimum(least[:-width], least[width:])

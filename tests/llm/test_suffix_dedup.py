@@ -56,6 +56,13 @@ def test_removal_equals_a_dictionary_of_all_strings(spark):
     assert removed(spark, rows) == plain(rows)
 
 
+def test_repeats_far_into_a_long_text(spark):
+    pick = random.Random(3)
+    shared, long = pick.randbytes(1000).hex(), pick.randbytes(1 << 23).hex()
+    rows = [(1, shared), (2, long + shared)]
+    assert [r[:4] for r in removed(spark, rows)] == [(1, 2000, 0, 0), (2, len(long) + 2000, 2000, 1)]
+
+
 def test_no_rows_and_no_id(spark):
     assert removed(spark, []) == []
     docs = spark.createDataFrame([(None, "q" * 80), (1, "q" * 80)], "doc_id long, text string")
