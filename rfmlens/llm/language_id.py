@@ -60,16 +60,19 @@ def _sums(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
 
     def flush() -> None:
         found = _features(b"".join(piece for _, piece in group))
-        sizes = np.array([len(piece) for _, piece in group])
+        ends = np.cumsum([len(piece) for _, piece in group])
+        # Every other sum is that of the two bytes after a piece, which don't count.
+        edges = np.column_stack([np.append(0, ends[:-1]), ends - 2]).ravel()
         owners = [i for i, _ in group]
         for k, row in enumerate(weights):
-            np.add.at(sums[:, k], owners, np.add.reduceat(row[found], np.cumsum(sizes) - sizes))
+            np.add.at(sums[:, k], owners, np.add.reduceat(row[found], edges)[::2])
         group.clear()
 
     held = 0
     for i, text in enumerate(texts):
         for a in range(0, len(text), _PIECE):
-            group.append((i, text[a:a + _PIECE]))
+            # Two more bytes complete the last sequences: the text's next ones, or spaces at its end.
+            group.append((i, text[a:a + _PIECE + 2].ljust(min(_PIECE, len(text) - a) + 2)))
             held += len(group[-1][1])
             if held >= _PIECE:
                 flush()

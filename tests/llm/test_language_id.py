@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from rfmlens.llm import language_id
 
 #: A few common words of each language; texts are drawn from them for the tests.
@@ -39,6 +41,15 @@ def test_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got) and [r.score for r in got[:3]] == [0, 0, 0]
 
 
+def test_neighbours_do_not_change_a_text(monkeypatch):
+    weights = np.random.default_rng(5).normal(size=(3, language_id.FEATURES))
+    texts = [b"le", b"", b"und durch", b"x", b"they have been there"]
+    want = [weights[:, language_id._features(t)].sum(axis=1) / max(1, len(t)) for t in texts]
+    assert np.allclose(language_id._sums(texts, weights), want)
+    monkeypatch.setattr(language_id, "_PIECE", 4)
+    assert np.allclose(language_id._sums(texts, weights), want)
+
+
 def test_few_languages(spark):
     docs = spark.createDataFrame(drawn(["en", "fr"]), PARTIAL)
     assert language_id.identify_documents(docs, docs).where("lang_pred <> lang").count() == 0
