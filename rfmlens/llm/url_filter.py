@@ -3,8 +3,8 @@
 Two character models, of the URLs that the rules allow and of those they block, give every
 character a probability after up to three characters before it, mixed with the shorter
 contexts.  A URL is kept if its log-likelihood ratio per character is above a limit that
-lies between the two groups.  Counts of character sequences fall into a fixed number of
-hashed cells, so what the tasks get does not grow with the input.
+lies between the two groups.  Every character sequence has its own counts, in a table that
+grows with the URLs and is joined to their characters, so no task holds all of it.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm.tables import bound, read_table, with_fields
+from rfmlens.llm.tables import read_table, with_fields
+from rfmlens.session import materialize
 
 ORDER = 4
-CELLS = 1 << 16
 #: The weight of the shorter context's estimate, in characters seen.
 SMOOTHING = 4.0
 #: (verdict, host, path): for the host, its subdomains and paths that begin so; the longest wins.
@@ -40,45 +40,48 @@ def _rule(host: Column, path: Column, rules: list[tuple[str, str, str]], value:
     return found
 
 
-def _cell(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(CELLS)).cast("int")
+def _places(address: Column) -> Column:
+    """For every character of a text that is not empty, the sequence of it and up to three before it."""
+    at = F.sequence(F.lit(1), F.length(address))
+    return F.transform(at, lambda i: address.substr(F.greatest(i - ORDER + 1, F.lit(1)), F.least(i, F.lit(ORDER))))
 
 
-def _counts(urls: DataFrame) -> tuple[Column, list[int]]:
-    """Counts of hashed character sequences in allowed and blocked URLs as a constant, and both totals."""
-    at = F.sequence(F.lit(1), F.length("address"))
-    grams = F.flatten(F.transform(at, lambda i: F.transform(F.sequence(F.lit(1), F.least(i, F.lit(ORDER))), lambda n: F.col("address").substr(i - n + 1, n))))
-    allowed = (F.col("ruled") == "allow").cast("long")
-    rows = urls.where("ruled is not null and address <> ''").select(allowed.alias("allowed"), F.explode(grams).alias("gram"))
-    counted = rows.groupBy(_cell(F.col("gram")).alias("id")).agg(F.sum("allowed").alias("a"), F.sum(1 - F.col("allowed")).alias("b"), F.sum((F.length("gram") == 1).cast("long") * F.col("allowed")).alias("na"), F.sum((F.length("gram") == 1).cast("long") * (1 - F.col("allowed"))).alias("nb"))
-    every = urls.sparkSession.range(CELLS).withColumn("id", F.col("id").cast("int")).join(counted, "id", "left").fillna(0)
-    listed = every.agg(F.sort_array(F.collect_list(F.struct("id", "a", "b"))).alias("all"), F.sum("na").alias("na"), F.sum("nb").alias("nb"))
-    row = listed.select(F.to_json(F.transform("all", lambda c: F.array(c["a"], c["b"]))), "na", "nb").first()
-    return F.from_json(F.lit(row[0]), "array<array<bigint>>"), [row["na"], row["nb"]]
+def _ratios(known: DataFrame, totals: list[int]) -> DataFrame:
+    """The log-likelihood ratio of the last character of every sequence, after those before it.
 
-
-def _ratio(address: Column, counts: Column, totals: list[int]) -> Column:
-    """The mean log-likelihood ratio per character; null for an empty address."""
-
-    def at_place(counts: Column, i: Column) -> Column:
-        held = [F.element_at(counts, _cell(address.substr(i - n + 1, F.lit(n))) + 1) for n in range(1, ORDER + 1)]
-        before = [F.element_at(counts, _cell(address.substr(i - n + 1, F.lit(n - 1))) + 1) for n in range(2, ORDER + 1)]
-
-        def logs(seen: Column) -> Column:
-            out = []
-            for side, total in enumerate(totals):
-                p = (seen[0][side] + 1) / F.lit(total + 256.0)
-                for n in range(1, ORDER):
-                    longer = (seen[n][side] + SMOOTHING * p) / (F.greatest(seen[ORDER + n - 1][side], seen[n][side]) + SMOOTHING)
-                    p = F.when(i > n, longer).otherwise(p)
-                out.append(F.ln(p))
-            return out[0] - out[1]
-
-        return bound(F.array(*held, *before), logs)
-
-    places = F.sequence(F.lit(1), F.length(address))
-    terms = bound(counts, lambda table: F.transform(places, lambda i: at_place(table, i)))
-    return F.when(F.length(address) > 0, F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / F.length(address))
+    ``known`` has each sequence with how often it ends at a character of allowed (n0) and of
+    blocked URLs (n1); ``totals`` are the sums of both.
+    """
+    size, place = F.length("place"), F.col("place")
+    ends = F.transform(F.sequence(F.lit(1), size), lambda n: place.substr(size - n + 1, n))
+    counts = known.select(F.explode(ends).alias("gram"), "n0", "n1").groupBy("gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    counts = materialize(counts)  # joined from a shuffle of its own, so that Spark can split frequent sequences
+    # The last n characters, and these without the last.
+    parts = [F.when(size >= n, F.struct(F.lit(f"held{n}").alias("part"), place.substr(size - n + 1, F.lit(n)).alias("gram"))) for n in range(1, ORDER + 1)]
+    parts += [F.when(size >= n, F.struct(F.lit(f"before{n}").alias("part"), place.substr(size - n + 1, F.lit(n - 1)).alias("gram"))) for n in range(2, ORDER + 1)]
+    looked_up = known.select("place", F.explode(F.array_compact(F.array(*parts))).alias("p")).select("place", "p.*").join(counts, "gram")
+    names = [f"held{n}" for n in range(1, ORDER + 1)] + [f"before{n}" for n in range(2, ORDER + 1)]
+    seen = looked_up.groupBy("place").agg(*[F.sum(F.when(F.col("part") == name, F.col(f"n{side}"))).alias(f"{name}_{side}") for name in names for side in (0, 1)])
+    for side, total in enumerate(totals):
+        seen = seen.withColumn(f"p{side}", (F.col(f"held1_{side}") + 1) / F.lit(total + 256.0))
+        for n in range(2, ORDER + 1):
+            longer = (F.col(f"held{n}_{side}") + SMOOTHING * F.col(f"p{side}")) / (F.col(f"before{n}_{side}") + SMOOTHING)
+            seen = seen.withColumn(f"p{side}", F.when(size >= n, longer).otherwise(F.col(f"p{side}")))
+    # Decimals add up to the same sum in any order.
+    return seen.select("place", (F.ln("p0") - F.ln("p1")).cast("decimal(18,12)").alias("ratio"))
+
+
+def _scores(urls: DataFrame) -> DataFrame | None:
+    """address, ruled and the mean ratio per character of every URL; None if the rules allow or block nothing."""
+    urls = materialize(urls.distinct().withColumn("id", F.monotonically_increasing_id()))
+    places = urls.select("id", "ruled", F.explode(_places(F.col("address"))).alias("place"))
+    sides = [F.count_if(F.coalesce(F.col("ruled") == verdict, F.lit(False))).alias(f"n{k}") for k, verdict in enumerate(("allow", "block"))]
+    known = materialize(places.groupBy("place").agg(*sides))
+    totals = list(known.agg(F.sum("n0"), F.sum("n1")).first())
+    if not all(totals):
+        return None
+    found = places.select("id", "place").join(materialize(_ratios(known, totals)), "place").groupBy("id").agg(F.sum("ratio").cast("double").alias("sum"))
+    return materialize(urls.join(found, "id").select("address", "ruled", (F.col("sum") / F.length("address")).alias("ratio")))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -92,21 +95,21 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     host = F.translate(_part(F.col("url"), 1), string.ascii_uppercase, string.ascii_lowercase)
     path = _part(F.col("url"), 2)
     address = F.concat(host, path)
-    urls = pages.select(address.alias("address"), _rule(host, path, rules, 0).alias("ruled")).where("ruled is not null").distinct()
-    counts, totals = _counts(urls)
+    scored = _scores(pages.where(host != "").select(address.alias("address"), _rule(host, path, rules, 0).alias("ruled")))
     method = F.when(host == "", F.lit("block")).otherwise(F.lit("allow"))
-    if all(totals):
-        scored = urls.select("ruled", _ratio(F.col("address"), counts, totals).alias("ratio"))
-        of = {r["ruled"]: r for r in scored.groupBy("ruled").agg(F.mean("ratio").alias("mean"), F.stddev_pop("ratio").alias("spread")).collect()}
+    if scored is not None:
+        of = {r["ruled"]: r for r in scored.where("ruled is not null").groupBy("ruled").agg(F.mean("ratio").alias("mean"), F.stddev_pop("ratio").alias("spread")).collect()}
         a, b = of["allow"], of["block"]
         wide = (a["spread"] + b["spread"]) or 1.0
         limit = b["mean"] + (a["mean"] - b["mean"]) * ((b["spread"] / wide) if a["spread"] + b["spread"] else 0.5)
-        method = F.when(bound(address, lambda x: _ratio(x, counts, totals)) >= limit, F.lit("allow")).otherwise(F.lit("block"))
+        judged = scored.where("ruled is null").select(F.col("address").alias("_address"), F.col("ratio").alias("_ratio"))
+        pages = pages.withColumn("_address", address).join(judged, "_address", "left")
+        method = F.when(F.col("_ratio") >= limit, F.lit("allow")).otherwise(F.lit("block"))
     result = F.struct(
         host.alias("host"), path.alias("path"), _rule(host, path, rules, None).alias("rule"),
         F.coalesce(_rule(host, path, rules, 0), method).alias("verdict"),
     )
-    return with_fields(pages, result, ["host", "path", "rule", "verdict"])
+    return with_fields(pages, result, ["host", "path", "rule", "verdict"]).drop("_address", "_ratio")
 
 
 def page_url_report(spark: SparkSession, tables_dir: str) -> DataFrame:
