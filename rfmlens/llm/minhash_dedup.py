@@ -13,7 +13,6 @@ and only where a set still has different groups, the texts of these groups.
 
 from __future__ import annotations
 
-import hashlib
 import math
 
 import numpy as np
@@ -29,8 +28,8 @@ from rfmlens.session import materialize
 SHINGLE_WORDS = 5
 #: Texts with similarity 0.8 meet in at least one band with probability 0.998.
 BANDS, ROWS = 12, 4
-#: Document frequencies are counted in this many hashed cells, whatever the input's size.
-CELLS = 1 << 18
+#: Parts in which shingles are counted: at least so many, and one for so many bytes of text.
+LEAST_PARTS, PART_BYTES = 64, 16 << 20
 #: Texts of one candidate set that a task compares with as many others, and the shingles
 #: that it compares at once.
 BLOCK, SLICE = 1000, 4096
@@ -43,36 +42,71 @@ _SHIFT = _draws.random(_POOL, np.float32)
 _SEEDS = _draws.integers(1, 2**63, BANDS * ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(CELLS)).astype(np.int64)
+_OWNER = np.uint64(48)
 
 
-def shingle_factors(docs: DataFrame) -> np.ndarray:
-    """The weight factor of each cell of shingles: 1 for rare ones, towards 1/2 for ubiquitous ones.
+def _blobs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The values as bytes, cut at ``ends``."""
+    offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    A cell counts several shingles, so what a cell has on average, and three standard
-    deviations, are taken off its count.
+
+def common_shingles(docs: DataFrame, n_parts: int) -> DataFrame:
+    """For each text, its shingles that several documents hold, each with their number.
+
+    ``docs`` has text and copy, a digest of it; each copy gets one row.  Column common is a
+    list of pairs of hash and number, as bytes.
     """
 
-    def counts(batches):
+    def dealt(batches):
         for batch in batches:
-            texts, found = batch["text"].to_pylist(), np.zeros(CELLS, np.int64)
+            texts, copies = batch["text"].to_pylist(), batch["copy"].to_pylist()
             for a, b in groups(texts):
-                found += np.bincount(_cells(shingles(texts[a:b], SHINGLE_WORDS)[1]), minlength=CELLS)
-            held = np.flatnonzero(found)
-            yield pa.record_batch([pa.array(held.astype(np.int32)), pa.array(found[held])], names=["cell", "n"])
-
-    n_docs = docs.count()
-    held = docs.select(text_bytes().alias("text")).mapInArrow(counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    table = held.toArrow()
-    n = np.zeros(CELLS)
-    n[table["cell"].to_numpy()] = table["n"].to_numpy()
-    usual = np.median(n)
-    own = np.clip(n - usual - 3 * np.sqrt(usual), 1, max(1, n_docs))
-    return (1 - np.log(own) / (2 * math.log(max(2, n_docs)))).astype(np.float32)
-
-
-def _signatures(texts: list[bytes], factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                owner, hashes, _ = shingles(texts[a:b], SHINGLE_WORDS)
+                part = (hashes % np.uint64(n_parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                part, owner, hashes = part[order], owner[order], hashes[order]
+                ends = np.flatnonzero(np.append(np.diff(part) != 0, True)) + 1 if len(part) else part
+                # Owners apart from the 48 bits of the hashes, so that they compress well.
+                columns = [owner.astype(np.uint16), (hashes >> np.uint64(32)).astype(np.uint16), hashes.astype(np.uint32)]
+                yield pa.record_batch(
+                    [pa.array(part[ends - 1], pa.int32()), pa.array([b"".join(copies[a:b])] * len(ends), pa.binary()), *(_blobs(c, ends) for c in columns)],
+                    names=["part", "copies", "owner", "high", "low"],
+                )
+
+    def count(table: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        copies = joined("copies", "S16")
+        lengths = [[len(x.as_py()) // size for x in table[name]] for name, size in (("copies", 16), ("owner", 2))]
+        owner = joined("owner", np.uint16) + np.repeat(np.cumsum([0] + lengths[0])[:-1], lengths[1])
+        hashes = joined("high", np.uint16).astype(np.uint64) << np.uint64(32) | joined("low", np.uint32)
+        _, place, n = np.unique(hashes, return_inverse=True, return_counts=True)
+        once = np.zeros(len(copies), bool)
+        once[np.unique(copies, return_index=True)[1]] = True
+        several = np.flatnonzero((n[place] > 1) & once[owner])
+        owner = owner[several]
+        ends = np.flatnonzero(np.append(np.diff(owner) != 0, True)) + 1 if len(owner) else owner
+        pairs = np.column_stack([hashes[several], n[place[several]].astype(np.uint64)]).ravel()
+        own = [bytes(x).ljust(16, b"\0") for x in copies[owner[ends - 1]]]
+        return pa.table({"copy": pa.array(own, pa.binary()), "common": _blobs(pairs, 2 * ends)})
+
+    parts = docs.select("copy", "text").mapInArrow(dealt, "part int, copies binary, owner binary, high binary, low binary")
+    return parts.groupBy("part").applyInArrow(count, "copy binary, common binary").groupBy("copy").agg(F.collect_list("common").alias("common"))
+
+
+def _factors(owner: np.ndarray, hashes: np.ndarray, common: list[list[bytes] | None], n_docs: int) -> np.ndarray:
+    """The weight factor of each shingle: 1 for those of one document, towards 1/2 for ubiquitous ones."""
+    own = [b"".join(x or []) for x in common]
+    pairs = np.frombuffer(b"".join(own), np.uint64).reshape(-1, 2)
+    keys = np.repeat(np.arange(len(own), dtype=np.uint64), [len(x) // 16 for x in own]) << _OWNER | pairs[:, 0]
+    order = np.argsort(keys)
+    held, n = np.append(keys[order], np.uint64(2**64 - 1)), np.append(pairs[order, 1], np.uint64(1))
+    wanted = owner.astype(np.uint64) << _OWNER | hashes
+    at = np.searchsorted(held, wanted)
+    return (1 - np.log(np.where(held[at] == wanted, n[at], 1)) / (2 * math.log(max(2, n_docs)))).astype(np.float32)
+
+
+def _signatures(texts: list[bytes], common: list, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the texts that have words, and which these are.
 
     The least sampled value stands for the shingle and level it came from.
@@ -82,7 +116,7 @@ def _signatures(texts: list[bytes], factors: np.ndarray) -> tuple[np.ndarray, np
     drawn = np.zeros((len(first), BANDS * ROWS), np.float32)
     if not len(first):
         return drawn, owner
-    weight, mask = np.log(counts.astype(np.float32) * factors[_cells(hashes)]), np.uint64(_POOL - 1)
+    weight, mask = np.log(counts.astype(np.float32) * _factors(owner, hashes, common, n_docs)), np.uint64(_POOL - 1)
     for k, seed in enumerate(_SEEDS):
         z = hashes * seed
         rate, shift = _RATE[(z >> np.uint64(50)).view(np.int64)], _SHIFT[(z >> np.uint64(22) & mask).view(np.int64)]
@@ -91,61 +125,58 @@ def _signatures(texts: list[bytes], factors: np.ndarray) -> tuple[np.ndarray, np
     return drawn, owner[first]
 
 
-def signature_table(docs: DataFrame, factors: np.ndarray) -> DataFrame:
-    """doc_id, copy (a digest of the text), signature and bands; the latter null without words."""
-    sent = docs.sparkSession.sparkContext.broadcast(factors)
-    columns = [("copy", pa.binary()), ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))]
+def band_table(texts: DataFrame, n_docs: int) -> DataFrame:
+    """copy, id, common and bands of texts with their common shingles; bands is null without words."""
 
-    @F.arrow_udf("copy binary, signature binary, bands array<long>")
-    def signed(texts: pa.Array) -> pa.Array:
-        texts = texts.to_pylist()
-        signatures, bands = [None] * len(texts), [None] * len(texts)
+    @F.arrow_udf("array<long>")
+    def banded(texts: pa.Array, common: pa.Array) -> pa.Array:
+        texts, common = texts.to_pylist(), common.to_pylist()
+        bands = [None] * len(texts)
         for a, b in groups(texts):
-            drawn, owners = _signatures(texts[a:b], sent.value)
+            drawn, owners = _signatures(texts[a:b], common[a:b], n_docs)
             keys = drawn.view(np.uint32).astype(np.uint64).reshape(len(drawn), BANDS, ROWS)
             mixed = np.arange(BANDS, dtype=np.uint64)[None, :] + np.uint64(1)
             for row in range(ROWS):
                 mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)) ^ keys[:, :, row]
                 mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-            for i, own, keyed in zip(owners.tolist(), drawn, mixed.view(np.int64)):
-                signatures[a + i], bands[a + i] = own.tobytes(), keyed
-        copies = [hashlib.blake2b(t, digest_size=16).digest() for t in texts]
-        return pa.StructArray.from_arrays([pa.array(x, t) for x, (_, t) in zip((copies, signatures, bands), columns)], names=[c for c, _ in columns])
+            for i, keyed in zip(owners.tolist(), mixed.view(np.int64)):
+                bands[a + i] = keyed
+        return pa.array(bands, pa.list_(pa.int64()))
 
-    return docs.select("doc_id", signed(text_bytes()).alias("s")).select("doc_id", "s.*")
+    return texts.select("copy", "id", "common", banded("text", "common").alias("bands"))
 
 
-def weighted_similarity(a: bytes, b: bytes, factors: np.ndarray) -> float:
+def weighted_similarity(a: bytes, b: bytes, common: list, n_docs: int) -> float:
     """The weighted Jaccard similarity of two texts; 0 if one has no words."""
     owner, hashes, counts = shingles([a, b], SHINGLE_WORDS)
-    weights = counts * factors[_cells(hashes)]
+    weights = counts * _factors(owner, hashes, common, n_docs)
     of_a = owner == 0
     _, at_a, at_b = np.intersect1d(hashes[of_a], hashes[~of_a], assume_unique=True, return_indices=True)
     shared = np.minimum(weights[of_a][at_a], weights[~of_a][at_b]).sum()
     return float(shared / max(1e-9, weights.sum() - shared))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, n_docs: int, threshold: float) -> DataFrame:
     """The pairs (a, b) of ids whose texts have at least the threshold's similarity."""
-    sent = pairs.sparkSession.sparkContext.broadcast(factors)
 
     @F.arrow_udf("double")
-    def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([weighted_similarity(x, y, sent.value) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+    def similarity(a: pa.Array, b: pa.Array, common_a: pa.Array, common_b: pa.Array) -> pa.Array:
+        rows = zip(a, b, common_a, common_b)
+        return pa.array([weighted_similarity(x.as_py(), y.as_py(), [p.as_py(), q.as_py()], n_docs) for x, y, p, q in rows], pa.float64())
 
     return (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .where(similarity("text_a", "text_b") >= threshold)
+        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.col("common").alias("common_a")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.col("common").alias("common_b")), "b")
+        .where(similarity("text_a", "text_b", "common_a", "common_b") >= threshold)
         .select("a", "b")
     )
 
 
-def _shared_weights(texts: list[bytes], factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shared_weights(texts: list[bytes], common: list, n_docs: int) -> tuple[np.ndarray, np.ndarray]:
     """The weight that each two texts share, and the weight of each text."""
     parts = [[x + first * (k == 0) for k, x in enumerate(shingles(texts[first:last], SHINGLE_WORDS))] for first, last in groups(texts)]
     owner, hashes, counts = (np.concatenate(x) for x in zip(*parts))
-    weights = factors[_cells(hashes)].astype(float)
+    weights = _factors(owner, hashes, common, n_docs).astype(float)
     total = np.bincount(owner, weights * counts, len(texts))
     # The k-th occurrence of a shingle is a feature of its own, so that products count the smaller number.
     repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -164,17 +195,16 @@ def _shared_weights(texts: list[bytes], factors: np.ndarray) -> tuple[np.ndarray
     return shared, total
 
 
-def _across_groups(members: DataFrame, factors: np.ndarray, threshold: float) -> DataFrame:
+def _across_groups(members: DataFrame, n_docs: int, threshold: float) -> DataFrame:
     """Links that join different groups of a band: enough to connect them, not all there are.
 
-    ``members`` has band, n (members of the band), id, component and text.  Each task
+    ``members`` has band, n (members of the band), id, component, text and common.  Each task
     compares two blocks of a band exactly.
     """
-    sent = members.sparkSession.sparkContext.broadcast(factors)
 
     def compare(table: pa.Table) -> pa.Table:
         ids, group, block = (table[c].to_numpy() for c in ("id", "component", "block"))
-        shared, total = _shared_weights(table["text"].to_pylist(), sent.value)
+        shared, total = _shared_weights(table["text"].to_pylist(), table["common"].to_pylist(), n_docs)
         near = shared >= threshold * (total[:, None] + total[None, :] - shared)
         near &= (block[:, None] == table["left"][0].as_py()) & (block[None, :] == table["right"][0].as_py())
         group, a, b = group.copy(), [], []
@@ -189,7 +219,7 @@ def _across_groups(members: DataFrame, factors: np.ndarray, threshold: float) ->
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = members.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
-    columns = ["band", "left", "right", "block", "id", "component", "text"]
+    columns = ["band", "left", "right", "block", "id", "component", "text", "common"]
     return dealt.select(columns).groupBy("band", "left", "right").applyInArrow(compare, "a long, b long")
 
 
@@ -202,34 +232,36 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     threshold -= 1e-6  # for rounding: texts exactly at the threshold are alike
-    factors = shingle_factors(docs)
-    signed = materialize(signature_table(docs, factors))
-    worded = signed.where("signature is not null and doc_id is not null")
-    # The first document stands for all exact copies.
-    distinct = worded.groupBy("copy").agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "signature", "bands")).alias("s"))
-    distinct = materialize(distinct.select("copy", "id", "s.signature", "s.bands"))
+    # Documents with the same text are one, known by a digest and the smallest doc_id.
+    named = docs.select("doc_id", text_bytes().alias("text")).withColumn("copy", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
+    n_docs, n_bytes = named.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    common = common_shingles(named, max(LEAST_PARTS, (n_bytes or 0) // PART_BYTES))
+    distinct = named.where("doc_id is not null").groupBy("copy").agg(F.min("doc_id").alias("id"), F.max("text").alias("text"))
+    distinct = materialize(band_table(distinct.join(common, "copy", "left"), n_docs).where("bands is not null"))
     members = distinct.select("id", F.explode("bands").alias("band"))
     bands = materialize(members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     members = materialize(members.join(bands, "band"))
 
     needed = members.select("id").distinct()
-    texts = docs.join(needed, docs["doc_id"] == needed["id"]).groupBy("id").agg(F.max(text_bytes()).alias("text"))
+    needed = distinct.join(needed, "id", "left_semi").groupBy("id").agg(F.max(F.struct("copy", "common")).alias("own"))
+    own_text = F.max(F.when(F.col("copy") == F.col("own.copy"), F.col("text")))
+    texts = named.join(needed, named["doc_id"] == needed["id"]).groupBy("id").agg(own_text.alias("text"), F.first("own.common").alias("common"))
     texts = materialize(texts)
     to_first = members.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = materialize(verified(to_first, texts, factors, threshold))
+    links = materialize(verified(to_first, texts, n_docs, threshold))
     found = materialize(connected_components(links))
 
     placed = members.where("n > 2").join(found.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     placed = placed.join(mixed.select("band"), "band", "left_semi").join(texts, "id")
-    more = materialize(_across_groups(placed, factors, threshold))
+    more = materialize(_across_groups(placed, n_docs, threshold))
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 
     copies = distinct.select("copy", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     copies = copies.select("copy", F.coalesce("component", "id").alias("group_id"))
-    known = signed.select("doc_id", F.when(F.col("signature").isNotNull() & F.col("doc_id").isNotNull(), F.col("copy")).alias("copy"))
+    known = named.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("copy")).alias("copy"))
     placed = known.join(copies, "copy", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True)))
 

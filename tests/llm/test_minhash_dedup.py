@@ -69,14 +69,24 @@ def test_exact_copies_and_no_rows(spark):
 
 
 def test_counted_words_and_repeats_weigh_in():
-    factors = minhash_dedup.np.ones(minhash_dedup.CELLS, "float32")
     a, b = b"a b c d e a b c d e", b"a b c d e"
     # Of six shingles in a, one (held twice) is shared once.
-    assert abs(minhash_dedup.weighted_similarity(a, b, factors) - 1 / 6) < 1e-6
-    shared, total = minhash_dedup._shared_weights([a, b, b""], factors)
+    assert abs(minhash_dedup.weighted_similarity(a, b, [None, None], 2) - 1 / 6) < 1e-6
+    shared, total = minhash_dedup._shared_weights([a, b, b""], [None] * 3, 3)
     assert abs(shared[0, 1] - 1) < 1e-6 and total.tolist() == [6, 1, 0]
 
 
+def test_the_rest_of_the_table_does_not_change_weights(spark):
+    pick = random.Random(12)
+    words = lambda n: [str(pick.getrandbits(40)) for _ in range(n)]
+    # The notice stands in 8 texts; without its lower weight, the first two would be alike.
+    notice = words(184)
+    rows = [(i, " ".join(notice + words(18))) for i in range(8)]
+    assert groups(spark, rows) == [(i, i) for i in range(8)]
+    rows += [(i, " ".join(words(62_500))) for i in range(8, 48)]
+    assert groups(spark, rows) == [(i, i) for i in range(48)]
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, 100 + i) for i in range(1, 30)] + [(205, 201), (201, 203), (203, 205), (300, 300)]
     got = connected_components(spark.createDataFrame(links, "x long, y long")).collect()
