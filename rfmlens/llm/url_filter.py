@@ -92,9 +92,12 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     block nothing, all the rest is allowed.  All other columns stay; those named like a
     result are replaced.
     """
-    host = F.translate(_part(F.col("url"), 1), string.ascii_uppercase, string.ascii_lowercase)
+    lower = lambda text: F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    host = lower(_part(F.col("url"), 1))
     path = _part(F.col("url"), 2)
-    address = F.concat(host, path)
+    # The models read the whole URL, also its query; only scheme and host have no case.
+    start = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
+    address = F.concat(lower(start), F.col("url").substr(F.length(start) + 1, F.length("url")))
     scored = _scores(pages.where(host != "").select(address.alias("address"), _rule(host, path, rules, 0).alias("ruled")))
     method = F.when(host == "", F.lit("block")).otherwise(F.lit("allow"))
     if scored is not None:

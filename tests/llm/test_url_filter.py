@@ -43,6 +43,14 @@ def test_model_judges_urls_without_a_rule(spark):
     assert got.where("rule is null").count() == 100 and got.where("want <> verdict").count() <= 2
 
 
+def test_model_reads_the_query(spark):
+    kinds = {"allow": ("good", "science"), "block": ("bad", "casino")}
+    urls = [(k, f"http://a.{end}/?{word}={i}") for k, (end, word) in kinds.items() for i in range(50)]
+    fresh = [(k, f"http://a.org/?{word}={i}") for k, (_, word) in kinds.items() for i in range(50)]
+    got = url_filter.judge_urls(spark.createDataFrame(urls + fresh, "want string, url string"), [("allow", "good", "/"), ("block", "bad", "/")])
+    assert got.where("want <> verdict").count() == 0
+
+
 def plain_ratios(urls, learned):
     """The mean log-likelihood ratio per character, with a count for every sequence."""
     seen = {k: Counter(u[i - n:i] for u in own for i in range(1, len(u) + 1) for n in range(1, min(i, 4) + 1)) for k, own in learned.items()}
@@ -60,14 +68,14 @@ def test_verdicts_equal_a_model_with_a_count_for_every_sequence(spark):
     pick = random.Random(6)
     letters = [chr(c) for c in range(0x4E00, 0x4E00 + 300)]
     name = lambda k: "".join(pick.choices(letters[100 * k:100 * k + 200], k=30))
-    learned = {"allow": [f"a.good/{name(0)}" for _ in range(1500)], "block": [f"a.bad/{name(1)}" for _ in range(1500)]}
-    fresh = [f"a.org/{name(i % 2)}" for i in range(600)]
+    learned = {"allow": [f"http://a.good/{name(0)}" for _ in range(1500)], "block": [f"http://a.bad/{name(1)}" for _ in range(1500)]}
+    fresh = [f"http://a.org/{name(i % 2)}" for i in range(600)]
     a, b = (plain_ratios(own, learned) for own in learned.values())
     limit = mean(b) + (mean(a) - mean(b)) * pstdev(b) / (pstdev(a) + pstdev(b))
     want = {u: "allow" if r >= limit else "block" for u, r in zip(fresh, plain_ratios(fresh, learned))}
-    pages = spark.createDataFrame([(f"http://{u}",) for u in [*learned["allow"], *learned["block"], *fresh]], "url string")
+    pages = spark.createDataFrame([(u,) for u in [*learned["allow"], *learned["block"], *fresh]], "url string")
     got = url_filter.judge_urls(pages, [("allow", "good", "/"), ("block", "bad", "/")]).where("rule is null").collect()
-    assert {r.host + r.path: r.verdict for r in got} == want
+    assert {r.url: r.verdict for r in got} == want
 
 
 def test_no_rows_and_one_sided_rules(spark):
