@@ -34,8 +34,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word."""
+def find_words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word."""
     global _up, _down
     if len(data) > len(_up):
         _up, _down = _powers(_STEP, 2 * len(data)), _powers(pow(_STEP, -1, 2**64), 2 * len(data))
@@ -44,7 +44,7 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _up[:len(data)])])
-    return starts, _mix((sums[ends] - sums[starts]) * _down[starts])
+    return starts, ends, _mix((sums[ends] - sums[starts]) * _down[starts])
 
 
 def groups(texts: list[bytes], limit: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
@@ -61,7 +61,7 @@ def groups(texts: list[bytes], limit: int = GROUP_BYTES) -> Iterator[tuple[int,
 
 def shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner (index of the text), 48-bit hash and count of every distinct shingle, by owner and hash."""
-    starts, words = _words(b"\n".join(texts))
+    starts, _, words = find_words(b"\n".join(texts))
     bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
     first = np.searchsorted(starts, bounds)
     count = np.diff(first)
