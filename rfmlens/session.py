@@ -45,14 +45,29 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/rfmlens-{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Whether Spark deletes the shuffle files of a finished query at once instead of some time later.
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage for the several passes that follow.
 
     Uses a reliable checkpoint in ``spark.checkpoint.dir`` so that losing an executor
-    afterwards does not recompute the upstream scan and shuffle.
+    afterwards does not recompute the upstream scan and shuffle.  The shuffle files behind
+    it are no longer needed then and are deleted, so they don't add up over the steps of a job.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(_CLEAN_SHUFFLES, None)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        # The setting counts for plans made while it holds.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(_CLEAN_SHUFFLES, before)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
