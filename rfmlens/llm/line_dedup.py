@@ -10,6 +10,7 @@ bounded size; a larger index takes more passes, never less work.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.llm import perfect_hash
-from rfmlens.llm.tables import read_table, text_bytes, with_fields
+from rfmlens.llm.tables import read_table, sliced, text_bytes, with_fields
 from rfmlens.session import materialize
 
 #: Lines in one shard of the index, on average.
@@ -49,7 +50,7 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_documents: int) -> DataF
     """Hashes of the lines found in enough documents: high, low, n_docs and keeper (largest doc_id)."""
 
     def lines(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in sliced(whole)):
             keys, ids = [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 own = {_key(line, min_chars) for line in text.split(b"\n")} - {None}
@@ -122,7 +123,13 @@ def _probe(docs: DataFrame, shards: list, min_chars: int) -> DataFrame:
     kind = pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])
 
     @F.arrow_udf("text string, n_lines long, n_dropped long")
-    def kept(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
+    def kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, texts in batches:
+            parts = sliced(pa.record_batch([ids, texts], names=["doc_id", "text"]))
+            yield pa.concat_arrays([pa.array([], kind), *(without_listed(part["doc_id"], part["text"]) for part in parts)])
+        pa.default_memory_pool().release_unused()
+
+    def without_listed(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
         lines = [text.split(b"\n") for text in texts.to_pylist()]
         keys, places = [], []
         for i, own in enumerate(lines):

@@ -33,6 +33,8 @@ LEAST_PARTS, PART_BYTES = 64, 16 << 20
 #: Texts of one candidate set that a task compares with as many others, and the shingles
 #: that it compares at once.
 BLOCK, SLICE = 1000, 4096
+#: Candidates up to this number are sent to all tasks, as ids, to pick out their texts.
+SENT_IDS = 4_000_000
 
 _draws = np.random.default_rng(20)
 _POOL = 1 << 14
@@ -43,6 +45,7 @@ _SEEDS = _draws.integers(1, 2**63, BANDS * ROWS).astype(np.uint64) * np.uint64(2
 
 
 _OWNER = np.uint64(48)
+_NO_ID = -(1 << 63)
 
 
 def _blobs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -52,15 +55,15 @@ def _blobs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def common_shingles(docs: DataFrame, n_parts: int) -> DataFrame:
-    """For each text, its shingles that several documents hold, each with their number.
+    """Columns doc_id and common: the shingles of each document that several documents hold.
 
-    ``docs`` has text and copy, a digest of it; each copy gets one row.  Column common is a
-    list of pairs of hash and number, as bytes.
+    Column common is a list of pairs of hash and number of documents, as bytes.  ``docs`` has
+    doc_id and text; rows without doc_id are counted only.
     """
 
     def dealt(batches):
         for batch in batches:
-            texts, copies = batch["text"].to_pylist(), batch["copy"].to_pylist()
+            texts, ids = batch["text"].to_pylist(), batch["doc_id"].fill_null(_NO_ID).to_numpy(zero_copy_only=False)
             for a, b in groups(texts):
                 owner, hashes, _ = shingles(texts[a:b], SHINGLE_WORDS)
                 part = (hashes % np.uint64(n_parts)).astype(np.int32)
@@ -70,28 +73,25 @@ def common_shingles(docs: DataFrame, n_parts: int) -> DataFrame:
                 # Owners apart from the 48 bits of the hashes, so that they compress well.
                 columns = [owner.astype(np.uint16), (hashes >> np.uint64(32)).astype(np.uint16), hashes.astype(np.uint32)]
                 yield pa.record_batch(
-                    [pa.array(part[ends - 1], pa.int32()), pa.array([b"".join(copies[a:b])] * len(ends), pa.binary()), *(_blobs(c, ends) for c in columns)],
-                    names=["part", "copies", "owner", "high", "low"],
+                    [pa.array(part[ends - 1], pa.int32()), pa.array([ids[a:b].astype(np.int64).tobytes()] * len(ends), pa.binary()), *(_blobs(c, ends) for c in columns)],
+                    names=["part", "ids", "owner", "high", "low"],
                 )
 
     def count(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        copies = joined("copies", "S16")
-        lengths = [[len(x.as_py()) // size for x in table[name]] for name, size in (("copies", 16), ("owner", 2))]
+        ids = joined("ids", np.int64)
+        lengths = [[len(x.as_py()) // size for x in table[name]] for name, size in (("ids", 8), ("owner", 2))]
         owner = joined("owner", np.uint16) + np.repeat(np.cumsum([0] + lengths[0])[:-1], lengths[1])
         hashes = joined("high", np.uint16).astype(np.uint64) << np.uint64(32) | joined("low", np.uint32)
         _, place, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        once = np.zeros(len(copies), bool)
-        once[np.unique(copies, return_index=True)[1]] = True
-        several = np.flatnonzero((n[place] > 1) & once[owner])
+        several = np.flatnonzero((n[place] > 1) & (ids[owner] != _NO_ID))
         owner = owner[several]
         ends = np.flatnonzero(np.append(np.diff(owner) != 0, True)) + 1 if len(owner) else owner
         pairs = np.column_stack([hashes[several], n[place[several]].astype(np.uint64)]).ravel()
-        own = [bytes(x).ljust(16, b"\0") for x in copies[owner[ends - 1]]]
-        return pa.table({"copy": pa.array(own, pa.binary()), "common": _blobs(pairs, 2 * ends)})
+        return pa.table({"doc_id": ids[owner[ends - 1]], "common": _blobs(pairs, 2 * ends)})
 
-    parts = docs.select("copy", "text").mapInArrow(dealt, "part int, copies binary, owner binary, high binary, low binary")
-    return parts.groupBy("part").applyInArrow(count, "copy binary, common binary").groupBy("copy").agg(F.collect_list("common").alias("common"))
+    parts = docs.select("doc_id", "text").mapInArrow(dealt, "part int, ids binary, owner binary, high binary, low binary")
+    return parts.groupBy("part").applyInArrow(count, "doc_id long, common binary")
 
 
 def _factors(owner: np.ndarray, hashes: np.ndarray, common: list[list[bytes] | None], n_docs: int) -> np.ndarray:
@@ -235,17 +235,26 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Documents with the same text are one, known by a digest and the smallest doc_id.
     named = docs.select("doc_id", text_bytes().alias("text")).withColumn("copy", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     n_docs, n_bytes = named.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    common = common_shingles(named, max(LEAST_PARTS, (n_bytes or 0) // PART_BYTES))
-    distinct = named.where("doc_id is not null").groupBy("copy").agg(F.min("doc_id").alias("id"), F.max("text").alias("text"))
-    distinct = materialize(band_table(distinct.join(common, "copy", "left"), n_docs).where("bands is not null"))
+    # Stored, so that the shingles' shuffle files are gone before the texts move.
+    common = materialize(common_shingles(named, max(LEAST_PARTS, (n_bytes or 0) // PART_BYTES)))
+    known = materialize(named.where("doc_id is not null").groupBy("doc_id").agg(F.max("copy").alias("copy")))
+    first = known.groupBy("copy").agg(F.min("doc_id").alias("doc_id"))
+    # All of this is dealt out by doc_id, so that texts move once.
+    distinct = named.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct("copy", "text")).alias("own"))
+    distinct = distinct.join(common.groupBy("doc_id").agg(F.collect_list("common").alias("common")), "doc_id", "left")
+    distinct = distinct.select(F.col("doc_id").alias("id"), "own.*", "common")
+    distinct = materialize(band_table(distinct, n_docs).where("bands is not null"))
     members = distinct.select("id", F.explode("bands").alias("band"))
     bands = materialize(members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     members = materialize(members.join(bands, "band"))
 
-    needed = members.select("id").distinct()
-    needed = distinct.join(needed, "id", "left_semi").groupBy("id").agg(F.max(F.struct("copy", "common")).alias("own"))
+    ids = materialize(members.select("id").distinct())
+    held = named
+    if ids.count() <= SENT_IDS:  # then only the texts of candidates are moved
+        held = named.join(F.broadcast(ids), F.col("doc_id") == F.col("id"), "left_semi")
+    needed = distinct.join(ids, "id", "left_semi").groupBy("id").agg(F.max(F.struct("copy", "common")).alias("own"))
     own_text = F.max(F.when(F.col("copy") == F.col("own.copy"), F.col("text")))
-    texts = named.join(needed, named["doc_id"] == needed["id"]).groupBy("id").agg(own_text.alias("text"), F.first("own.common").alias("common"))
+    texts = held.join(needed, F.col("doc_id") == F.col("id")).groupBy("id").agg(own_text.alias("text"), F.first("own.common").alias("common"))
     texts = materialize(texts)
     to_first = members.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     links = materialize(verified(to_first, texts, n_docs, threshold))
@@ -261,8 +270,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     copies = distinct.select("copy", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
     copies = copies.select("copy", F.coalesce("component", "id").alias("group_id"))
-    known = named.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("copy")).alias("copy"))
-    placed = known.join(copies, "copy", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
+    placed = docs.select("doc_id").join(known.join(copies, "copy"), "doc_id", "left")
+    placed = placed.select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True)))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rfmlens.llm.shingles import groups
 from rfmlens.llm.suffix_array import equal_next, suffix_order
 from rfmlens.llm.tables import read_table, text_bytes
+from rfmlens.session import materialize
 
 LENGTH = 50
 ANCHOR = 16
@@ -94,7 +95,8 @@ def shared_anchors(docs: DataFrame, n_bits: int) -> np.ndarray:
         return pa.table({"block": table["block"][:1], "bits": pa.array([np.packbits(again, bitorder="little").tobytes()], pa.binary())})
 
     marked = np.zeros(n_bits // 8, np.uint8)
-    for row in docs.select("text").mapInArrow(packed, "block int, bits binary").groupBy("block").applyInArrow(twice, "block int, bits binary").collect():
+    blocks = docs.select("text").mapInArrow(packed, "block int, bits binary").groupBy("block").applyInArrow(twice, "block int, bits binary")
+    for row in materialize(blocks).collect():
         at = row["block"] * BLOCK_BITS // 8
         marked[at:at + BLOCK_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
     return marked
@@ -207,7 +209,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     earlier = F.filter("runs", lambda r: r["first"] < F.col("doc_id"))
     places = found.select("doc_id", "start", "anchor", digest).join(first.select("runs", "anchor", digest), ["anchor", "digest"])
     places = places.select("doc_id", F.transform(earlier, lambda r: F.struct((F.col("start") + r["at"]).alias("at"), r["n"].alias("n"))).alias("places"))
-    places = places.where(F.size("places") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    # Stored, so that the passages' shuffle files are gone before the documents move.
+    places = materialize(places.where(F.size("places") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")))
     kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")

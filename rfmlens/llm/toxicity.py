@@ -22,19 +22,20 @@ from rfmlens.llm.tables import read_table, text_bytes, with_fields
 SLICE = 1024
 
 
-def learn(labelled: DataFrame, sample_per_label: int = 600) -> dict[str, np.ndarray] | None:
-    """Weights learned from columns doc_id, text and toxic (1 or 0), or None without both labels.
+def learn(docs: DataFrame, labels: DataFrame, sample_per_label: int = 600) -> dict[str, np.ndarray] | None:
+    """Weights learned from texts (doc_id, text) and labels (doc_id, toxic: 1 or 0), or None without both labels.
 
-    About ``sample_per_label`` texts of each label are used, chosen by a hash of doc_id.  Rows
+    About ``sample_per_label`` documents of each label are used, chosen by a hash of doc_id.  Rows
     without doc_id, text or label are left out.
     """
-    usable = labelled.where("doc_id is not null and text is not null and toxic in (0, 1)")
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {int(r["toxic"]): r["count"] for r in usable.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
     million = 1_000_000
     share = F.when(F.col("toxic") == 1, sample_per_label / sizes[1]).otherwise(sample_per_label / sizes[0])
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(million)) < share * million)
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(million)) < share * million)
+    sample = docs.where("text is not null").join(F.broadcast(chosen), "doc_id")
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -72,5 +73,5 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document and whether it was kept out of training."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    scored = score_toxicity(docs, learn(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, learn(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -33,6 +35,15 @@ def test_short_benchmark_items_leave_documents_whole(spark, workdir):
     assert sorted(map(tuple, left)) == [(1, "Yes, the red house is old."), (3, None)]
 
 
+def test_other_columns_stay_as_they_are(spark, sf0001):
+    own = {"score": 0.25, "n_words": 777, "_address": "kept", "meta.url": "a.b/c", "row": "r", "lang_pred": "own"}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("*", *[F.lit(v).alias(k) for k, v in own.items()])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, sf0001).collect(), docs.schema)
+        assert {tuple(r[c] for c in own) for r in docs.collect()} == {tuple(own.values())}
+    assert docs.where("lang is not null").count() > 50
+
+
 def test_run_returns_the_last_stage(spark, sf0001):
     got = corpus_pipeline.run(spark, sf0001)
     assert got.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and got.count() > 100

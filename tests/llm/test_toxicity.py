@@ -24,7 +24,8 @@ def made_up(n: int, seed: int):
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return toxicity.learn(spark.createDataFrame(made_up(800, 1), "doc_id long, text string, toxic int"))
+    docs = spark.createDataFrame(made_up(800, 1), "doc_id long, text string, toxic int")
+    return toxicity.learn(docs.drop("toxic"), docs.drop("text"))
 
 
 def test_unseen_texts_are_told_apart(spark, weights):
@@ -47,7 +48,9 @@ def test_odd_and_very_long_texts(spark, weights):
 
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", 0), (2, None, 1), (None, "c", 1)], "doc_id long, text string, toxic int")
-    assert toxicity.learn(docs) is None and toxicity.learn(docs.limit(0)) is None
+    labels = docs.drop("text")
+    assert toxicity.learn(docs.drop("toxic"), labels.where("toxic = 1")) is None
+    assert toxicity.learn(docs.drop("toxic"), labels.limit(0)) is None
     assert {r["score"] for r in toxicity.score_toxicity(docs, None).collect()} == {0.0}
 
 
