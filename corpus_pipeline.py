@@ -21,23 +21,32 @@ from rfmlens.llm.tables import read_table
 from rfmlens.session import new_work_dir
 
 
+def _packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, and every whole row beside them, where no result can replace its columns."""
+    return docs.select(*columns, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; texts that are null or without letters go."""
-    return identify_documents(docs, docs).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return identify_documents(_packed(docs, "text"), docs).where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the long lines that many of them share; n_chars follows the text."""
-    kept = drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = drop_repeated_lines(_packed(docs, "doc_id", "text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id."""
+    """One document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Of several rows with that doc_id any one stays; rows without doc_id all stay.
+    """
     groups = near_duplicates(docs)
     kept = groups.where("kept and doc_id is not null").select("doc_id").distinct()
     known = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    return known.unionByName(docs.where("doc_id is null")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,7 +55,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     Shorter items, such as a one-word answer, also stand in texts that have nothing to do with
     the benchmark, so they are no reason to drop or change a document.
     """
-    return remove_contaminated(docs, items_with_full_window(read_table(spark, tables_dir, "benchmark")))
+    items = items_with_full_window(read_table(spark, tables_dir, "benchmark"))
+    return remove_contaminated(_packed(docs, "text"), items).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
