@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.config import FISCAL_2023, AnalysisWindow
 from rfmlens.operators import (
-    categories, cleaning, cohorts, metrics, outlook, profiling, quantiles, scoring, segments, snapshots, windows,
+    categories, cleaning, clusters, cohorts, metrics, outlook, profiling, quantiles, returns, scoring, segments, snapshots, windows,
 )
 from rfmlens.session import materialize
 from rfmlens.sources import tables
@@ -100,6 +100,11 @@ def cancellation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.cancellation_check(_lines(spark, tables_dir), WINDOW)
 
 
+def cancellation_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled lines with the latest earlier purchase that each can reverse."""
+    return returns.cancellation_matches(_lines(spark, tables_dir), WINDOW)
+
+
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines occurring more than once, ignoring arrival time."""
     return profiling.duplicate_lines(_lines(spark, tables_dir))
@@ -344,6 +349,11 @@ def customer_category_segments(spark: SparkSession, tables_dir: str) -> DataFram
     return categories.main_categories(purchase_lines(spark, tables_dir), tables.products(spark, tables_dir))
 
 
+def customer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five natural groups of customers by recency, frequency and spend."""
+    return clusters.customer_clusters(metrics.rfm_by_customer(_lines(spark, tables_dir), WINDOW))
+
+
 # --- snapshot history -----------------------------------------------------------------
 
 

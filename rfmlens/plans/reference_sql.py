@@ -551,7 +551,52 @@ SELECT customer_id, category AS main_category, spend AS main_spend,
   CASE WHEN spend > 0 THEN CAST(spend AS DOUBLE) / CAST(positive AS DOUBLE) END AS spend_share, category_cnt
 FROM ranked WHERE place = 1"""
 
+CANCELLATION_MATCHES = f"""WITH {_LINES_CTE},
+gone AS (SELECT row_number() OVER () AS id, * FROM ident WHERE invoice_no LIKE 'C%' AND quantity < 0),
+fit AS (
+  SELECT g.id, p.invoice_no, p.invoice_ts, row_number() OVER (PARTITION BY g.id ORDER BY p.invoice_ts DESC, p.invoice_no) AS place
+  FROM gone g JOIN pur p ON p.customer_id = g.customer_id AND p.stock_code = g.stock_code
+    AND p.invoice_ts <= g.invoice_ts AND p.quantity >= -g.quantity)
+SELECT g.invoice_no, g.stock_code, g.customer_id, g.invoice_ts, g.quantity, f.invoice_no AS purchase_invoice_no,
+  f.invoice_ts AS purchase_ts, {_days('f.invoice_ts', 'g.invoice_ts')} AS days_kept
+FROM gone g LEFT JOIN fit f ON f.id = g.id AND f.place = 1"""
+
+NEXT_PRODUCT_OFFERS = f"""WITH {_SEGMENTS_CTE},
+bought AS (SELECT DISTINCT customer_id, country, stock_code FROM pur JOIN products USING (stock_code) WHERE NOT is_service),
+popular AS (
+  SELECT rfm_segment, stock_code, count(*) AS segment_buyers FROM seg JOIN bought b
+    ON b.customer_id = seg.customer_id AND b.country IS NOT DISTINCT FROM seg.country GROUP BY ALL),
+sizes AS (SELECT rfm_segment, count(*) AS n FROM seg GROUP BY ALL)
+SELECT customer_id, country, rfm_segment, CAST(row_number() OVER w AS INTEGER) AS offer_rank, stock_code, segment_buyers,
+  segment_buyers / n AS segment_share
+FROM seg JOIN popular USING (rfm_segment) JOIN sizes USING (rfm_segment)
+WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.customer_id = seg.customer_id AND b.stock_code = popular.stock_code)
+WINDOW w AS (PARTITION BY customer_id, country ORDER BY segment_buyers DESC, stock_code)
+QUALIFY row_number() OVER w <= 5"""
+
+SNAPSHOT_HISTORY_AUDIT = f"""WITH {_LATEST_CTE},
+report_windows AS (
+  SELECT row_number() OVER (ORDER BY snapshot_date) AS window_id, CAST(snapshot_date AS VARCHAR) AS window_name,
+    {_START} AS start_ts, CAST(snapshot_date AS TIMESTAMP) AS end_ts, CAST(snapshot_date AS TIMESTAMP) AS as_of_ts
+  FROM (SELECT DISTINCT snapshot_date FROM segment_snapshots) d),
+{_WINDOW_SEG.replace('w.end_ts)', 'w.end_ts AND pur.loaded_at <= w.end_ts)')},
+rebuilt AS (SELECT CAST(window_name AS DATE) AS snapshot_date, customer_id, country, rfm_segment FROM wseg)
+SELECT coalesce(s.snapshot_date, r.snapshot_date) AS snapshot_date, coalesce(s.customer_id, r.customer_id) AS customer_id,
+  coalesce(s.country, r.country) AS country, s.rfm_segment AS stored_segment, r.rfm_segment AS rebuilt_segment,
+  CASE WHEN s.snapshot_date IS NULL THEN 'missing' WHEN r.snapshot_date IS NULL THEN 'unsupported'
+       WHEN s.rfm_segment = r.rfm_segment THEN 'same' ELSE 'different' END AS status
+FROM latest s FULL JOIN rebuilt r ON s.snapshot_date = r.snapshot_date AND s.customer_id = r.customer_id
+  AND s.country IS NOT DISTINCT FROM r.country"""
+
+SEGMENT_PUBLICATION = f"""WITH {_SEGMENTS_CTE}
+SELECT table_name, rfm_segment, count(*) AS customer_cnt
+FROM seg, (VALUES ('customer_segments'), ('segment_counts'), ('segment_summary')) t(table_name) GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "cancellation_matches": CANCELLATION_MATCHES,
+    "next_product_offers": NEXT_PRODUCT_OFFERS,
+    "snapshot_history_audit": SNAPSHOT_HISTORY_AUDIT,
+    "segment_publication": SEGMENT_PUBLICATION,
     "in_window_lines": IN_WINDOW_LINES,
     "identified_lines": IDENTIFIED_LINES,
     "purchase_lines": PURCHASE_LINES,

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from rfmlens.config import FISCAL_2023, AnalysisWindow
 from rfmlens.functions.money import MONEY, line_value
 from rfmlens.functions.time import ts, whole_days
-from rfmlens.operators import metrics, scoring, segments
+from rfmlens.operators import metrics, offers, repurchase, scoring, segments, snapshots
 from rfmlens.operators.cleaning import purchase_lines
-from rfmlens.session import new_work_dir, table_exists
-from rfmlens.sources import export, ingest, tables
+from rfmlens.operators.joins import join_null_safe
+from rfmlens.session import materialize, new_work_dir, table_exists
+from rfmlens.sources import export, ingest, publication, tables
 from rfmlens.sources.schemas import SEGMENT_COLUMNS
 
 WINDOW = FISCAL_2023
@@ -168,6 +169,92 @@ def refresh_customer_metrics(
     return spark.read.parquet(f"{root}/customer_metrics")
 
 
+# ---------------------------------------------------------------------------
+# Audit of the snapshot history
+# ---------------------------------------------------------------------------
+
+
+def rebuild_snapshots(lines: DataFrame, stored: DataFrame, root: str, start: str = WINDOW.start) -> DataFrame:
+    """Segments on every stored snapshot date, from the lines that had arrived by then.
+
+    Each date is a partition of ``root/rebuilt`` and is listed in ``root/finished`` once it is
+    whole.  A run that starts again after a stop goes on with the dates not listed.
+    """
+    spark = lines.sparkSession
+    rebuilt, finished = f"{root}/rebuilt", f"{root}/finished"
+    # One row per earlier run of the segmentation.
+    dates = {str(r["snapshot_date"]) for r in stored.where("snapshot_date is not null").select("snapshot_date").distinct().collect()}
+    if table_exists(spark, finished):
+        dates -= {r["snapshot_date"] for r in spark.read.schema("snapshot_date string").parquet(finished).collect()}
+    for date in sorted(dates):
+        instant = f"{date} 00:00:00"
+        known = lines.where(F.col("loaded_at") <= ts(instant))
+        detailed, _ = segment_tables(known, AnalysisWindow(start, instant, instant))
+        detailed.write.mode("overwrite").parquet(f"{rebuilt}/snapshot_date={date}")
+        spark.createDataFrame([(date,)], "snapshot_date string").coalesce(1).write.mode("append").parquet(finished)
+    kind = "customer_id long, country string, rfm_segment string, snapshot_date date"
+    return spark.read.schema(kind).parquet(rebuilt) if table_exists(spark, rebuilt) else spark.createDataFrame([], kind)
+
+
+def compare_snapshots(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Stored and rebuilt label of every customer row, and whether they agree."""
+    keys = snapshots.SNAPSHOT_KEY
+    old = snapshots.latest_snapshots(stored).select(*keys, F.col("rfm_segment").alias("stored_segment"), F.lit(True).alias("was_stored"))
+    new = rebuilt.select(*keys, F.col("rfm_segment").alias("rebuilt_segment"), F.lit(True).alias("was_rebuilt"))
+    status = (
+        F.when(F.col("was_stored").isNull(), "missing")
+        .when(F.col("was_rebuilt").isNull(), "unsupported")
+        .when(F.col("stored_segment").eqNullSafe(F.col("rebuilt_segment")), "same")
+        .otherwise("different")
+    )
+    return join_null_safe(old, new, keys, "full").select(*keys, "stored_segment", "rebuilt_segment", status.alias("status"))
+
+
+# ---------------------------------------------------------------------------
+# Tables for campaigns and reporting tools
+# ---------------------------------------------------------------------------
+
+
+def publish_reports(lines: DataFrame, root: str, window: AnalysisWindow = WINDOW) -> str:
+    """Publish the segment table, its counts and its summary as one version; returns its folder."""
+    spark = lines.sparkSession
+    stored = lambda folder: spark.read.parquet(f"{folder}/customer_segments")
+    return publication.publish(spark, root, {
+        "customer_segments": lambda folder: segment_tables(lines, window)[0],
+        "segment_counts": lambda folder: segments.segment_counts(stored(folder)),
+        "segment_summary": lambda folder: segments.segment_summary(stored(folder)),
+    })
+
+
+#: Start, outcome limit and scoring instant of each repurchase model: it learns who bought between
+#: the first two, and is applied at the second.
+REPURCHASE_QUARTERS = (("2023-07-01 00:00:00", "2023-10-01 00:00:00"), ("2023-10-01 00:00:00", "2024-01-01 00:00:00"))
+
+
+def repurchase_run(lines: DataFrame, root: str, window: AnalysisWindow = WINDOW) -> DataFrame:
+    """Score customers at the end of each quarter by a model of the quarter before.
+
+    Models are saved below ``root/models``.  Where the window shows who bought in the three months
+    that followed, bought is known and ``root/quality`` tells how well the scores rank buyers.
+    """
+    purchases = purchase_lines(lines, window)
+    parts = []
+    for (start, as_of), until in zip(REPURCHASE_QUARTERS, [*(end for _, end in REPURCHASE_QUARTERS[1:]), None]):
+        labelled = materialize(repurchase.with_outcome(repurchase.features_at(purchases, start), purchases, start, as_of))
+        model = repurchase.learn_repurchase(labelled)
+        share = labelled.agg(F.avg(F.col("bought").cast("double"))).first()[0]
+        if model is not None:
+            model.write().save(f"{root}/models/as_of={as_of[:10]}")
+        scored = repurchase.score_repurchase(repurchase.features_at(purchases, as_of), model, 0.5 if share is None else share)
+        if until:
+            scored = materialize(repurchase.with_outcome(scored, purchases, as_of, until))
+            repurchase.ranking_quality(scored).write.parquet(f"{root}/quality/as_of={as_of[:10]}")
+        else:
+            scored = scored.withColumn("bought", F.lit(None).cast("boolean"))
+        parts.append(scored.select(ts(as_of).alias("as_of"), "customer_id", "probability", "bought"))
+    return parts[0].unionByName(parts[1])
+
+
 # ---------------------------------------------------------------------------
 # Entry points over a tables folder
 # ---------------------------------------------------------------------------
@@ -232,3 +319,39 @@ def rfm_incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "refresh")
     return refresh_customer_metrics(tables.invoice_lines(spark, tables_dir), root)
 
+
+def snapshot_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored segment labels against those rebuilt from the lines known on each date."""
+    stored = tables.segment_snapshots(spark, tables_dir)
+    rebuilt = rebuild_snapshots(tables.invoice_lines(spark, tables_dir), stored, new_work_dir(spark, "snapshot-audit"))
+    return compare_snapshots(stored, rebuilt)
+
+
+def next_product_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the offer list of every customer row for campaign tools; returns the published list."""
+    root = new_work_dir(spark, "offers")
+    lines = tables.invoice_lines(spark, tables_dir)
+    table = materialize(segment_tables(lines)[0])
+    found = offers.next_product_offers(table, purchase_lines(lines, WINDOW), tables.products(spark, tables_dir))
+    publication.publish(spark, root, {"offers": lambda folder: found})
+    return publication.read_published_table(spark, root, "offers")
+
+
+def segment_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the segment tables together; returns the customers per label in each of them."""
+    root = new_work_dir(spark, "reports")
+    publish_reports(tables.invoice_lines(spark, tables_dir), root)
+    folder = publication.current_version(spark, root)
+    read = lambda name: spark.read.parquet(f"{folder}/{name}")
+    counts = {
+        "customer_segments": read("customer_segments").groupBy("rfm_segment").agg(F.count(F.lit(1)).alias("customer_cnt")),
+        "segment_counts": read("segment_counts"),
+        "segment_summary": read("segment_summary"),
+    }
+    rows = [df.select(F.lit(name).alias("table_name"), "rfm_segment", "customer_cnt") for name, df in counts.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
+def repurchase_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of every customer to buy again within three months, with a back-test."""
+    return repurchase_run(tables.invoice_lines(spark, tables_dir), new_work_dir(spark, "repurchase"))

@@ -18,6 +18,9 @@ JOBS = {
     **{name: getattr(analysis, name) for name in ref.REFERENCE_SQL if hasattr(analysis, name)},
     "customer_segments": runs.customer_segments,
     "customer_segments_simplified": runs.customer_segments_simplified,
+    "next_product_offers": runs.next_product_offers,
+    "snapshot_history_audit": runs.snapshot_history_audit,
+    "segment_publication": runs.segment_publication,
     "quarantine_invalid_lines": runs.quarantine_invalid_lines,
 }
 
