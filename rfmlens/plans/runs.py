@@ -55,8 +55,8 @@ def daily_run(
     1. Ingest the files not loaded yet into ``root/lines`` and copy lines missing a
        required field to ``root/quarantine`` (exactly once per file).
     2. Score and label the customers, reading only the months of the window.
-    3. Store the segment table and its counts under the as-of date (``root/published``),
-       each replaced in one commit.
+    3. Publish the segment table and its counts together under the as-of date
+       (``root/published``).
     4. Replace the as-of date in the snapshot store ``root/snapshots`` (seeded from
        ``snapshot_history`` on the first run).
 

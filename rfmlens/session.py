@@ -81,6 +81,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` ran to its end, which Spark marks with a file."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.text(f"{path}/_SUCCESS").schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that Python can test a local path."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from rfmlens.operators.snapshots import snapshot_rows
 from rfmlens.sources.schemas import SEGMENT_SNAPSHOT_SCHEMA, SNAPSHOT_COLUMNS
-from rfmlens.session import table_exists
+from rfmlens.session import is_complete
+from rfmlens.sources.publication import publish, read_published_table
 
 SEGMENT_SCHEMA = T.StructType(
     [
@@ -48,20 +49,15 @@ def read_exported_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_run(segments: DataFrame, counts: DataFrame, root: str, run_date: str) -> None:
-    """Store one run's segment table and counts under ``run_date=<date>`` partitions.
+    """Publish one run's segment table and counts together under ``run_date=<date>``.
 
-    Dynamic partition overwrite stages the new files and swaps the run's partition in
-    when the write commits, so readers never see a half-written run and a repeated
-    run replaces its own partition only.
+    Readers see both tables of the earlier run for that date until both new ones are whole.
     """
-    for name, frame in (("segments", segments), ("segment_counts", counts)):
-        # Written straight to its partition, so that a run without rows replaces the old one too.
-        frame.write.mode("overwrite").parquet(f"{root}/{name}/run_date={run_date}")
+    publish(segments.sparkSession, f"{root}/run_date={run_date}", {"segments": lambda _: segments, "segment_counts": lambda _: counts})
 
 
 def read_published(spark: SparkSession, root: str, name: str, run_date: str, columns) -> DataFrame:
-    df = spark.read.parquet(f"{root}/{name}")
-    return df.where(F.col("run_date") == F.lit(run_date).cast("date")).select(*columns)
+    return read_published_table(spark, f"{root}/run_date={run_date}", name).select(*columns)
 
 
 def read_published_segments(spark: SparkSession, root: str, run_date: str) -> DataFrame:
@@ -74,9 +70,8 @@ def read_snapshot_store(spark: SparkSession, store: str) -> DataFrame:
 
 
 def seed_snapshot_store(history: DataFrame, store: str) -> None:
-    """Create the store from an existing history table if it does not exist yet."""
-    spark = history.sparkSession
-    if not table_exists(spark, store):
+    """Create the store from an existing history table, unless an earlier run did so to the end."""
+    if not is_complete(history.sparkSession, store):
         history.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").partitionBy("snapshot_date").parquet(store)
 
 
