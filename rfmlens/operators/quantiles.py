@@ -164,21 +164,43 @@ def approx_quantiles(
     """One-pass, bounded-memory boundaries from ``percentile_approx``.
 
     Same output shape as :func:`exact_quantiles`.  Each value is one present in the
-    column, within about ``N / accuracy`` ranks of the exact target.
+    column, within about ``N / accuracy`` ranks of the exact target.  Only numbers too large
+    for a double need a second pass.
     """
     probs = [k / denominator for k in numerators]
     single = not keys
     gkeys = [_ALL] if single else list(keys)
     base = df.withColumn(_ALL, F.lit(0)) if single else df
-    values = _long_values(base, gkeys, columns, _common_type(df, columns))
+    value_type = _common_type(df, columns)
+    values = _long_values(base, gkeys, columns, value_type)
     answer = (
         values.groupBy(*gkeys, "metric")
         .agg(F.percentile_approx("value", probs, accuracy).alias("qs"))
         .select(*gkeys, "metric", F.posexplode("qs").alias("idx", "value"))
     )
+    if value_type != "double" and values.where(F.abs("value") >= _double_limit(value_type)).limit(1).count():
+        answer = _as_stored(answer, values, [*gkeys, "metric"])
     return answer.drop(_ALL) if single else answer
 
 
+def _double_limit(value_type: str) -> Decimal:
+    """The least number of a type from which on a double may not hold it."""
+    scale = int(value_type.rstrip(")").split(",")[1]) if "," in value_type else 0
+    return Decimal(2**53).scaleb(-scale)
+
+
+def _as_stored(answer: DataFrame, values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Boundaries as the stored values that they stand for, since the sketch keeps doubles.
+
+    Of several stored values with one double the smallest is taken.
+    """
+    near = values.withColumn("near", F.col("value").cast("double"))
+    wanted = answer.select(*group, "idx", F.col("value").cast("double").alias("near"))
+    exact = join_null_safe(near, wanted.drop("idx").distinct(), [*group, "near"], "left_semi")
+    exact = exact.groupBy(*group, "near").agg(F.min("value").alias("value"))
+    return join_null_safe(wanted, exact, [*group, "near"]).select(*group, "idx", "value")
+
+
 def quantiles(df, columns, numerators, denominator, keys=(), method="exact", accuracy=DEFAULT_ACCURACY):
     """Dispatch to the exact or the approximate method."""
     if method == "exact":

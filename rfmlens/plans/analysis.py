@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.config import FISCAL_2023, AnalysisWindow
 from rfmlens.operators import (
-    categories, cleaning, clusters, cohorts, metrics, outlook, profiling, quantiles, returns, scoring, segments, snapshots, windows,
+    baskets, bridge, categories, cleaning, clusters, cohorts, metrics, outlook, profiling, quantiles, returns, scoring, segments, snapshots, windows,
 )
 from rfmlens.session import materialize
 from rfmlens.sources import tables
@@ -31,6 +31,8 @@ PREVIOUS_SNAPSHOT = "2023-12-01"
 BACKTEST_AS_OFS = ("2023-04-01 00:00:00", "2023-07-01 00:00:00", "2023-10-01 00:00:00")
 #: The quarter whose purchase frequency the revenue forecast carries on.
 RECENT_QUARTER = AnalysisWindow("2023-10-01 00:00:00", "2024-01-01 00:00:00")
+#: Ends of the quarters whose revenue is compared.
+QUARTER_ENDS = (*BACKTEST_AS_OFS, "2024-01-01 00:00:00")
 #: Month starts at which the monthly metric snapshots are taken.
 MONTHLY_AS_OFS = tuple(f"{y}-{m:02d}-01 00:00:00" for y, m in [(2023, i) for i in range(2, 13)] + [(2024, 1)])
 
@@ -354,6 +356,16 @@ def customer_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.customer_clusters(metrics.rfm_by_customer(_lines(spark, tables_dir), WINDOW))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of products that customers often buy on one invoice."""
+    return baskets.products_bought_together(purchase_lines(spark, tables_dir), tables.products(spark, tables_dir))
+
+
+def customer_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue change per quarter by customers won, lost, won back, growing and shrinking."""
+    return bridge.customer_revenue_bridge(purchase_lines(spark, tables_dir), QUARTER_ENDS)
+
+
 # --- snapshot history -----------------------------------------------------------------
 
 

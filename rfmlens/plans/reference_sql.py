@@ -592,7 +592,23 @@ SEGMENT_PUBLICATION = f"""WITH {_SEGMENTS_CTE}
 SELECT table_name, rfm_segment, count(*) AS customer_cnt
 FROM seg, (VALUES ('customer_segments'), ('segment_counts'), ('segment_summary')) t(table_name) GROUP BY ALL"""
 
+CUSTOMER_REVENUE_BRIDGE = f"""WITH {_LINES_CTE},
+q AS (SELECT * FROM (VALUES (1, TIMESTAMP '2023-04-01'), (2, TIMESTAMP '2023-07-01'), (3, TIMESTAMP '2023-10-01'), (4, {_END})) t(no, quarter_end)),
+own AS (
+  SELECT customer_id, (SELECT min(no) FROM q WHERE quarter_end >= invoice_ts) AS no, coalesce(sum({_VALUE}), 0) AS spend
+  FROM pur GROUP BY ALL),
+pairs AS (
+  SELECT q.quarter_end, c.customer_id, n.spend AS now, b.spend AS before, c.first_no < q.no AS known
+  FROM q CROSS JOIN (SELECT customer_id, min(no) AS first_no FROM own GROUP BY ALL) c
+  LEFT JOIN own n ON n.customer_id = c.customer_id AND n.no = q.no
+  LEFT JOIN own b ON b.customer_id = c.customer_id AND b.no = q.no - 1)
+SELECT quarter_end, CASE WHEN now IS NULL THEN 'lost' WHEN NOT known THEN 'new' WHEN before IS NULL THEN 'won back'
+    WHEN now > before THEN 'grown' WHEN now < before THEN 'shrunk' ELSE 'same' END AS movement,
+  count(*) AS customers, CAST(coalesce(sum(before), 0) AS DECIMAL(38,4)) AS spend_before, CAST(coalesce(sum(now), 0) AS DECIMAL(38,4)) AS spend
+FROM pairs WHERE now IS NOT NULL OR before IS NOT NULL GROUP BY ALL"""
+
 REFERENCE_SQL = {
+    "customer_revenue_bridge": CUSTOMER_REVENUE_BRIDGE,
     "cancellation_matches": CANCELLATION_MATCHES,
     "next_product_offers": NEXT_PRODUCT_OFFERS,
     "snapshot_history_audit": SNAPSHOT_HISTORY_AUDIT,

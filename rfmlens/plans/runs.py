@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rfmlens.config import FISCAL_2023, AnalysisWindow
 from rfmlens.functions.money import MONEY, line_value
 from rfmlens.functions.time import ts, whole_days
-from rfmlens.operators import metrics, offers, repurchase, scoring, segments, snapshots
+from rfmlens.operators import baskets, metrics, offers, repurchase, scoring, segments, snapshots
 from rfmlens.operators.cleaning import purchase_lines
 from rfmlens.operators.joins import join_null_safe
 from rfmlens.session import materialize, new_work_dir, table_exists
@@ -226,6 +226,9 @@ def publish_reports(lines: DataFrame, root: str, window: AnalysisWindow = WINDOW
     })
 
 
+#: First days of the months that basket values are reported for.
+BASKET_MONTHS = (*(f"2023-{month:02d}-01" for month in range(1, 13)), "2024-01-01")
+
 #: Start, outcome limit and scoring instant of each repurchase model: it learns who bought between
 #: the first two, and is applied at the second.
 REPURCHASE_QUARTERS = (("2023-07-01 00:00:00", "2023-10-01 00:00:00"), ("2023-10-01 00:00:00", "2024-01-01 00:00:00"))
@@ -337,6 +340,13 @@ def next_product_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publication.read_published_table(spark, root, "offers")
 
 
+def basket_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store monthly basket summaries, and answer every period of the window's months from them."""
+    folder = f"{new_work_dir(spark, 'baskets')}/summaries"
+    baskets.monthly_basket_summaries(purchase_lines(tables.invoice_lines(spark, tables_dir), WINDOW)).write.parquet(folder)
+    return baskets.basket_value_quantiles(spark.read.parquet(folder), BASKET_MONTHS)
+
+
 def segment_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the segment tables together; returns the customers per label in each of them."""
     root = new_work_dir(spark, "reports")

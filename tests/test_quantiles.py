@@ -30,6 +30,13 @@ def exact(spark, values, numerators, denominator, accuracy=Q.DEFAULT_ACCURACY, d
 QUARTILES = list(range(5))
 
 
+def test_approximate_quartiles_are_stored_values_beyond_the_precision_of_doubles(spark):
+    values = [Decimal(10**17 * i) + Decimal("0.1") * i for i in range(1, 200)]
+    df = spark.createDataFrame([(v,) for v in values], "x decimal(38,1)")
+    answer = Q.approx_quantiles(df, ["x"], QUARTILES, 4)
+    assert Q.collect_boundaries(answer, df, ["x"], 5)["x"] == brute(values, QUARTILES, 4)
+
+
 @pytest.mark.parametrize(
     "values, expected",
     [
