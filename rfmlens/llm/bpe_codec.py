@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.llm.bpe import Merges, WordMemo, read_vocabulary
-from rfmlens.llm.tables import read_table, with_fields
+from rfmlens.llm.tables import read_table, release_memory, with_fields
 
 #: A chunk ends where the rolling hash of WINDOW characters has this many zero bits, so
 #: chunks hold about 2 ** CUT_BITS characters.
@@ -66,12 +66,6 @@ class Codec:
         self._chunks: dict[str, tuple[bytes, str]] = {}
         self._held = 0
 
-    def forget(self) -> None:
-        """Drop all remembered words and chunks."""
-        self.ids.clear()
-        self._chunks.clear()
-        self._held = 0
-
     def _word(self, word: str) -> bytes:
         return np.array([s for s in self.merges.merge(word)[0] if s >= 0], np.uint32).tobytes()
 
@@ -133,23 +127,12 @@ class Codec:
         return b"".join(out)
 
 
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(key: int, vocabulary: str) -> Codec:
-    """The codec of one vocabulary, kept while the Python worker lives."""
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(vocabulary)
-    return _codecs[key]
-
-
 def _changed(batches: Iterator[pa.Array], change, kind: pa.DataType) -> Iterator[pa.Array]:
     """Batches with every value changed; at the end, unused memory goes back to the system."""
     for batch in batches:
         parts = [batch.slice(at, SLICE) for at in range(0, max(1, len(batch)), SLICE)]
         yield pa.concat_arrays([pa.array([change(v) for v in part.to_pylist()], kind) for part in parts])
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -159,13 +142,12 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     inside a text becomes its id; none are added around it.  A null text counts as empty.
     All other columns stay; one named token_ids is replaced.
     """
-    sent, key = docs.sparkSession.sparkContext.broadcast(vocabulary), hash(vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _codec(key, sent.value)
-        yield from _changed(batches, codec.encode, pa.binary())
-        codec.forget()  # the worker lives on and may serve other work
+        yield from _changed(batches, Codec(sent.value).encode, pa.binary())
+        release_memory()  # now also that of the codec
 
     return with_fields(docs, F.struct(ids(F.coalesce(F.col("text"), F.lit(""))).alias("token_ids")), ["token_ids"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.llm import perfect_hash
-from rfmlens.llm.tables import read_table, sliced, text_bytes, with_fields
+from rfmlens.llm.tables import read_table, release_memory, sliced, text_bytes, with_fields
 from rfmlens.session import materialize
 
 #: Lines in one shard of the index, on average.
@@ -61,6 +61,7 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_documents: int) -> DataF
                 [pa.array(high.view(np.int64)), pa.array(low.view(np.int64)), pa.array(ids, pa.int64())],
                 names=["high", "low", "doc_id"],
             )
+        release_memory()
 
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     return (
@@ -127,7 +128,7 @@ def _probe(docs: DataFrame, shards: list, min_chars: int) -> DataFrame:
         for ids, texts in batches:
             parts = sliced(pa.record_batch([ids, texts], names=["doc_id", "text"]))
             yield pa.concat_arrays([pa.array([], kind), *(without_listed(part["doc_id"], part["text"]) for part in parts)])
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def without_listed(doc_ids: pa.Array, texts: pa.Array) -> pa.Array:
         lines = [text.split(b"\n") for text in texts.to_pylist()]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.llm.components import connected_components
 from rfmlens.llm.shingles import groups, shingles
-from rfmlens.llm.tables import read_table, text_bytes
+from rfmlens.llm.tables import read_table, release_memory, text_bytes
 from rfmlens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -141,7 +141,9 @@ def band_table(texts: DataFrame, n_docs: int) -> DataFrame:
                 mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
             for i, keyed in zip(owners.tolist(), mixed.view(np.int64)):
                 bands[a + i] = keyed
-        return pa.array(bands, pa.list_(pa.int64()))
+        found = pa.array(bands, pa.list_(pa.int64()))
+        release_memory()
+        return found
 
     return texts.select("copy", "id", "common", banded("text", "common").alias("bands"))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm.tables import text_bytes
+from rfmlens.llm.tables import release_memory, text_bytes
 from rfmlens.session import materialize
 
 #: Most words in a part that can still be halved, and words that one task holds on average.
@@ -55,7 +55,7 @@ def word_counts(docs: DataFrame, min_length: int = 7, min_count: int = 2) -> Dat
                 if len(found) > COUNTED:
                     yield rows()
         yield rows()
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     words = docs.select(text_bytes().alias("text")).mapInArrow(counted, "word string, n long")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.llm.language_id import held_out
 from rfmlens.llm.recurrent import highest, train
-from rfmlens.llm.tables import read_table, text_bytes, with_fields
+from rfmlens.llm.tables import read_table, release_memory, text_bytes, with_fields
 
 #: Texts of a batch that a task holds as Python objects at once.
 SLICE = 1024
@@ -64,7 +64,7 @@ def score_toxicity(docs: DataFrame, weights: dict[str, np.ndarray] | None) -> Da
             parts = [batch.slice(at, SLICE).to_pylist() for at in range(0, len(batch), SLICE)]
             found = np.concatenate([*(highest(sent.value, part) for part in parts), np.zeros(0)])
             yield pa.array(0.5 + 0.5 * np.tanh(found / 2))
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return with_fields(docs, F.struct(scores(text_bytes()).alias("score")), ["score"])
 
