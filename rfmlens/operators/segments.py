@@ -22,10 +22,13 @@ from rfmlens.sources.schemas import SEGMENT_COLUMNS
 
 
 def label_detailed(
-    scored: DataFrame, rules: Sequence[Rule] = DETAILED_RULES, default: str = DETAILED_DEFAULT
+    scored: DataFrame,
+    rules: Sequence[Rule] = DETAILED_RULES,
+    default: str = DETAILED_DEFAULT,
+    column: str = "rfm_segment",
 ) -> DataFrame:
-    """Add rfm_segment from the first matching detailed rule, keeping every column."""
-    return scored.withColumn("rfm_segment", first_match(rules, default))
+    """Add ``column`` with the label of the first matching detailed rule, keeping every column."""
+    return scored.withColumn(column, first_match(rules, default))
 
 
 def detailed_segments(

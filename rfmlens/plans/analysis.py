@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.config import FISCAL_2023, AnalysisWindow
 from rfmlens.operators import (
-    baskets, bridge, categories, cleaning, clusters, cohorts, metrics, outlook, profiling, quantiles, returns, scoring, segments, snapshots, windows,
+    baskets, bridge, categories, cleaning, clusters, cohorts, metrics, outlook, profiling, quantiles, returns, scoring, segments, sensitivity, snapshots, windows,
 )
 from rfmlens.session import materialize
 from rfmlens.sources import tables
@@ -315,6 +315,11 @@ def rule_set_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.rule_set_counts(rfm_scores(spark, tables_dir), tables.segment_rules(spark, tables_dir))
 
 
+def segment_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels of the segment table under other cleaning choices, and how many of them differ."""
+    return sensitivity.segment_sensitivity(_lines(spark, tables_dir), WINDOW)
+
+
 # --- report windows -----------------------------------------------------------------
 
 

@@ -55,8 +55,7 @@ def _score(column: str, prefix: str, reverse: bool) -> str:
     return f"CAST(CASE {parts} END AS INTEGER)"
 
 
-_SCORES_CTE = f"""{_RFMC_CTE},
-{_cut_cte('rc', 'rfmc', 'recency', 'r')},
+_SCORING = f"""{_cut_cte('rc', 'rfmc', 'recency', 'r')},
 {_cut_cte('fc', 'rfmc', 'frequency', 'f')},
 {_cut_cte('mc', 'rfmc', 'monetary', 'm')},
 scored0 AS (
@@ -70,6 +69,9 @@ scored AS (
          CAST((f_score + m_score + 1) // 2 AS INTEGER) AS fm_score
   FROM scored0)"""
 
+_SCORES_CTE = f"""{_RFMC_CTE},
+{_SCORING}"""
+
 _DETAILED_CASE = """CASE
     WHEN r_score = 4 AND f_score = 4 AND m_score = 4 THEN 'Best Customers'
     WHEN r_score IN (3, 4) AND f_score = 4 AND m_score IN (2, 3, 4) THEN 'Loyal Customers'
@@ -607,7 +609,45 @@ SELECT quarter_end, CASE WHEN now IS NULL THEN 'lost' WHEN NOT known THEN 'new'
   count(*) AS customers, CAST(coalesce(sum(before), 0) AS DECIMAL(38,4)) AS spend_before, CAST(coalesce(sum(now), 0) AS DECIMAL(38,4)) AS spend
 FROM pairs WHERE now IS NOT NULL OR before IS NOT NULL GROUP BY ALL"""
 
+
+
+def _relabelled(lines: str, keys: str = "customer_id, country", counted: str = "true") -> str:
+    """Labels from scratch over ``lines``; only ``counted`` lines give recency and frequency."""
+    return f"""(WITH rfmc AS (
+    SELECT customer_id, {'country' if 'country' in keys else 'NULL AS country'},
+           {_days(f'max(invoice_ts) FILTER ({counted})', _AS_OF)} AS recency,
+           count(DISTINCT invoice_no) FILTER ({counted}) AS frequency,
+           CAST(round(CAST(sum({_VALUE}) AS DECIMAL(38,4)), 2) AS DECIMAL(38,2)) AS monetary
+    FROM ({lines}) GROUP BY {keys} HAVING count(*) FILTER ({counted}) > 0), {_SCORING}
+  SELECT customer_id, country, {_DETAILED_CASE} AS label FROM scored)"""
+
+
+SEGMENT_SENSITIVITY = f"""WITH {_SEGMENTS_CTE},
+l AS (
+  SELECT seg.customer_id, seg.country, rfm_segment, a.label AS without_repeats, b.label AS without_negatives,
+         c.label AS net_of_returns, d.label AS across_countries
+  FROM seg
+  LEFT JOIN {_relabelled('SELECT DISTINCT * EXCLUDE (loaded_at) FROM pur')} a
+    ON a.customer_id = seg.customer_id AND a.country IS NOT DISTINCT FROM seg.country
+  LEFT JOIN {_relabelled('SELECT * FROM pur WHERE coalesce(quantity, 0) >= 0 AND coalesce(unit_price, 0) >= 0')} b
+    ON b.customer_id = seg.customer_id AND b.country IS NOT DISTINCT FROM seg.country
+  LEFT JOIN {_relabelled('SELECT * FROM ident WHERE invoice_no IS NOT NULL', counted="invoice_no NOT LIKE 'C%'")} c
+    ON c.customer_id = seg.customer_id AND c.country IS NOT DISTINCT FROM seg.country
+  LEFT JOIN {_relabelled('SELECT * FROM pur', keys='customer_id')} d ON d.customer_id = seg.customer_id)
+SELECT *, CAST((without_repeats IS DISTINCT FROM rfm_segment)::INT + (without_negatives IS DISTINCT FROM rfm_segment)::INT
+  + (net_of_returns IS DISTINCT FROM rfm_segment)::INT + (across_countries IS DISTINCT FROM rfm_segment)::INT AS INT) AS changes
+FROM l"""
+
+#: Gaps of more than 90 days after a purchase, and customers who have not bought for 90 days at the end.
+LAPSE_ALERTS = f"""WITH {_LINES_CTE},
+n AS (
+  SELECT customer_id, invoice_ts, lead(invoice_ts) OVER (PARTITION BY customer_id ORDER BY invoice_ts) AS returned_at
+  FROM (SELECT DISTINCT customer_id, invoice_ts FROM pur))
+SELECT customer_id, invoice_ts AS last_purchase_ts, invoice_ts + INTERVAL 90 DAY AS lapsed_at, returned_at
+FROM n WHERE invoice_ts + INTERVAL 90 DAY <= {_AS_OF} AND (returned_at IS NULL OR returned_at > invoice_ts + INTERVAL 90 DAY)"""
+
 REFERENCE_SQL = {
+    "segment_sensitivity": SEGMENT_SENSITIVITY,
     "customer_revenue_bridge": CUSTOMER_REVENUE_BRIDGE,
     "cancellation_matches": CANCELLATION_MATCHES,
     "next_product_offers": NEXT_PRODUCT_OFFERS,

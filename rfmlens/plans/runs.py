@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rfmlens.config import FISCAL_2023, AnalysisWindow
 from rfmlens.functions.money import MONEY, line_value
 from rfmlens.functions.time import ts, whole_days
-from rfmlens.operators import baskets, metrics, offers, repurchase, scoring, segments, snapshots
+from rfmlens.operators import baskets, campaigns, metrics, offers, repurchase, scoring, segments, snapshots
 from rfmlens.operators.cleaning import purchase_lines
 from rfmlens.operators.joins import join_null_safe
 from rfmlens.session import materialize, new_work_dir, table_exists
@@ -340,6 +340,14 @@ def next_product_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publication.read_published_table(spark, root, "offers")
 
 
+def campaign_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the campaign and control groups for campaign tools; returns the published list."""
+    root = new_work_dir(spark, "campaign")
+    table = segment_tables(tables.invoice_lines(spark, tables_dir))[0]
+    publication.publish(spark, root, {"groups": lambda folder: campaigns.campaign_groups(table)})
+    return publication.read_published_table(spark, root, "groups")
+
+
 def basket_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store monthly basket summaries, and answer every period of the window's months from them."""
     folder = f"{new_work_dir(spark, 'baskets')}/summaries"

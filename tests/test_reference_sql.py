@@ -35,6 +35,7 @@ EXTRA = {
     "stream_anonymous_invoices": (streams.stream_anonymous_invoices, ref.ANONYMOUS_INVOICES),
     "stream_segment_counts": (streams.stream_segment_counts, ref.SEGMENT_COUNTS),
     "stream_ingest_invoice_lines": (streams.stream_ingest_invoice_lines, ref.VALID_LINES),
+    "stream_lapse_alerts": (streams.stream_lapse_alerts, ref.LAPSE_ALERTS),
     "stream_daily_sales": (streams.stream_daily_sales, ref.DAILY_SALES),
 }
 
