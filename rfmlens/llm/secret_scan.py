@@ -9,6 +9,7 @@ Strings on the allow list, such as plain words and numbers, are not looked at.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,43 @@ PATTERNS = {
 KINDS = [*PATTERNS, "entropy"]
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Candidates that are never secrets: without digits or without letters, and placeholders.
-ALLOWED = [r"^[^0-9]*$", r"^[^A-Za-z]*$", r"(?i)example|placeholder|(.)\1{5}", r"^([A-Za-z]*[/_=+-])*[A-Za-z]*[0-9]{0,8}$"]
+ALLOWED = [r"^[^0-9]*$", r"^[^A-Za-z]*$", r"(?i)example|placeholder|(.)\1{5}", r"^[A-Za-z/_=+-]*[0-9]{0,8}$"]
 WINDOW = 20
 #: Character classes, narrowest first: (pattern of the whole string, least bits in a window).
 CLASSES = [(r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.6), (r"^.*$", 3.8)]
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SPANS = "array<struct<start:int,end:int,kind:int,value:string>>"
+_BLOCK = 128
+
+
+def _scan(items: Column, weight: Callable, join: Callable, keep: Callable, span: Callable) -> Column:
+    """Spans of the items that ``keep(before, item)`` takes, ``before`` joining all earlier weights.
+
+    An array that grows over all items would be copied for each of them.  So the items are taken
+    in blocks, each of which starts from the joined weights of the blocks before it.
+    """
+
+    def add(state: Column, item: Column) -> Column:
+        before, spans = state["before"], state["spans"]
+        held = F.when(keep(before, item), F.array_append(spans, span(before, item))).otherwise(spans)
+        return F.struct(join(before, weight(item)).alias("before"), held.alias("spans"))
+
+    def over(blocks: Column) -> Column:
+        def found(weights: Column) -> Column:
+            def one(block: Column, i: Column) -> Column:
+                before = F.aggregate(F.slice(weights, F.lit(1), i), F.lit(0), join)
+                start = F.struct(before.alias("before"), F.array().cast(_SPANS).alias("spans"))
+                return F.aggregate(block, start, add, lambda state: state["spans"])
+
+            return F.flatten(F.transform(blocks, one))
+
+        return bound(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda total, item: join(total, weight(item)))), found)
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(_BLOCK))
+        return bound(F.transform(starts, lambda at: F.slice(whole, at, F.lit(_BLOCK))), over)
+
+    return bound(items, cut)
 
 
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int, guard: str) -> Column:
@@ -42,38 +74,56 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int, guard:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     sizes = F.zip_with(F.slice(between, 1, F.size(whole)), F.arrays_zip(whole.alias("whole"), values.alias("value")), lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["whole"]).alias("size"), m["value"].alias("value")))
 
-    def add(state: Column, m: Column) -> Column:
-        start = state["at"] + m["gap"]
-        own = F.struct(start.alias("start"), (start + m["size"]).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"))
-        held = F.when(F.length(m["value"]) >= least, F.array_append(state["spans"], own)).otherwise(state["spans"])
-        return F.struct((start + m["size"]).alias("at"), held.alias("spans"))
+    def span(at: Column, m: Column) -> Column:
+        start = at + m["gap"]
+        return F.struct(start.alias("start"), (start + m["size"]).alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    found = F.aggregate(sizes, start, add, lambda state: state["spans"])
+    found = _scan(sizes, lambda m: m["gap"] + m["size"], lambda a, b: a + b, lambda at, m: F.length(m["value"]) >= least, span)
     return F.when(text.rlike(guard), found).otherwise(F.array().cast(_SPANS))
 
 
 def _window_entropy(value: Column) -> Column:
-    """The highest Shannon entropy, in bits, of any WINDOW consecutive characters."""
+    """The highest Shannon entropy, in bits, of any WINDOW consecutive characters.
+
+    The string is cut into characters once, each as its place in the alphabet: finding one
+    character in a string takes longer the further back it stands.
+    """
     share = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
-    def step(state: Column, at: Column) -> Column:
-        entering = F.instr(F.lit(_ALPHABET), value.substr(at, F.lit(1)))
-        leaving = F.when(at > WINDOW, F.instr(F.lit(_ALPHABET), value.substr(at - WINDOW, F.lit(1)))).otherwise(F.lit(0))
+    def step(state: Column, move: Column) -> Column:
+        came, left = move["came"], F.coalesce(move["left"], F.lit(0))
+        n, m = state["counts"][came - 1], F.when(left > 0, state["counts"][F.greatest(left, F.lit(1)) - 1]).otherwise(F.lit(0))
+        moved = share(n + 1) - share(n) + share(m - 1) - share(m)
+        total = state["total"] + F.when(came == left, F.lit(0.0)).otherwise(moved)
+        counts = F.transform(state["counts"], lambda c, i: c + (i == came - 1).cast("int") - (i == left - 1).cast("int"))
+        bits = F.when(state["at"] >= WINDOW, math.log2(WINDOW) - total / WINDOW).otherwise(F.lit(0.0))
+        return F.struct((state["at"] + 1).alias("at"), counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+
+    def highest(codes: Column) -> Column:
+        leaving = F.concat(F.array_repeat(F.lit(0), WINDOW), F.slice(codes, 1, F.greatest(F.size(codes) - WINDOW, F.lit(0))))
+        moves = F.zip_with(codes, leaving, lambda came, left: F.struct(came.alias("came"), left.alias("left")))
+        start = F.struct(F.lit(1).alias("at"), F.array_repeat(F.lit(0), len(_ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+        return F.aggregate(F.filter(moves, lambda move: move["came"].isNotNull()), start, step, lambda state: state["best"])
+
+    return bound(F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_ALPHABET), c)), highest)
+
+
+def _outside(known: Column, candidates: Column) -> Column:
+    """The candidates that overlap no known span.
+
+    Among all spans by start, such a candidate begins behind the end of every earlier known one
+    and ends before the next span begins; candidates never overlap each other.
+    """
 
-        def change(moves: Column) -> Column:
-            came, left = moves["entering"], moves["leaving"]
-            n, m = state["counts"][came - 1], F.when(left > 0, state["counts"][F.greatest(left, F.lit(1)) - 1]).otherwise(F.lit(0))
-            moved = share(n + 1) - share(n) + share(m - 1) - share(m)
-            total = state["total"] + F.when(came == left, F.lit(0.0)).otherwise(moved)
-            counts = F.transform(state["counts"], lambda c, i: c + (i == came - 1).cast("int") - (i == left - 1).cast("int"))
-            bits = F.when(at >= WINDOW, math.log2(WINDOW) - total / WINDOW).otherwise(F.lit(0.0))
-            return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+    def beside(spans: Column) -> Column:
+        following = F.slice(spans, F.lit(2), F.size(spans))
+        return F.zip_with(spans, following, lambda s, after: F.struct(s.alias("own"), after["start"].alias("next")))
 
-        return bound(F.struct(entering.alias("entering"), leaving.alias("leaving")), change)
+    def free(reach: Column, s: Column) -> Column:
+        return (s["own"]["kind"] == len(PATTERNS)) & (s["own"]["start"] >= reach) & F.coalesce(s["next"] >= s["own"]["end"], F.lit(True))
 
-    start = F.struct(F.array_repeat(F.lit(0), len(_ALPHABET)).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda state: state["best"])
+    reached = lambda s: F.when(s["own"]["kind"] < len(PATTERNS), s["own"]["end"]).otherwise(F.lit(0))
+    return _scan(bound(F.array_sort(F.concat(known, candidates)), beside), reached, lambda a, b: F.greatest(a, b), free, lambda reach, s: s["own"])
 
 
 def _random(span: Column) -> Column:
@@ -100,8 +150,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         candidates = _spans(text, len(PATTERNS), CANDIDATE, 0, WINDOW, CANDIDATE)
 
         def merge(base: Column) -> Column:
-            outside = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-            return F.array_sort(F.concat(base, F.filter(candidates, lambda s: F.when(outside(s), _random(s)).otherwise(F.lit(False)))))
+            return F.array_sort(F.concat(base, F.filter(_outside(base, candidates), _random)))
 
         return bound(known, merge)
 
