@@ -204,12 +204,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     n_bits = min(MOST_BITS, max(LEAST_BITS, 1 << int(total).bit_length()))
     # Passages are larger than the text, so they are found twice rather than stored.
     found, combined = _marked_passages(known, shared_anchors(known, n_bits))
-    first = _first_holders(combined, max(1, total // TASK_BYTES))
     digest = F.xxhash64("passage").alias("digest")
+    # Stored without the passages, whose shuffle files go before the places are shuffled.
+    first = materialize(_first_holders(combined, max(1, total // TASK_BYTES)).select("runs", "anchor", digest))
     earlier = F.filter("runs", lambda r: r["first"] < F.col("doc_id"))
-    places = found.select("doc_id", "start", "anchor", digest).join(first.select("runs", "anchor", digest), ["anchor", "digest"])
+    places = found.select("doc_id", "start", "anchor", digest).join(first, ["anchor", "digest"])
     places = places.select("doc_id", F.transform(earlier, lambda r: F.struct((F.col("start") + r["at"]).alias("at"), r["n"].alias("n"))).alias("places"))
-    # Stored, so that the passages' shuffle files are gone before the documents move.
+    # Stored as well, before the documents move.
     places = materialize(places.where(F.size("places") > 0).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places")))
     kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
