@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.llm.shingles import groups
 from rfmlens.llm.suffix_array import equal_next, suffix_order
-from rfmlens.llm.tables import read_table, text_bytes
+from rfmlens.llm.tables import read_table, release_memory, text_bytes
 from rfmlens.session import materialize
 
 LENGTH = 50
@@ -84,6 +84,7 @@ def shared_anchors(docs: DataFrame, n_bits: int) -> np.ndarray:
                     [pa.array([int(p[0]) // BLOCK_BITS for p in parts], pa.int32()), pa.array([(p % BLOCK_BITS).astype(np.uint32).tobytes() for p in parts], pa.binary())],
                     names=["block", "bits"],
                 )
+            release_memory()
 
     def twice(table: pa.Table) -> pa.Table:
         seen, again = np.zeros(BLOCK_BITS, bool), np.zeros(BLOCK_BITS, bool)
@@ -123,6 +124,7 @@ def _marked_passages(docs: DataFrame, marked: np.ndarray) -> tuple[DataFrame, Da
                     [pa.array(ids[owner].astype(np.int64)), pa.array(start), pa.array(anchors[held].view(np.int64)), pa.array(own, pa.binary())],
                     names=["doc_id", "start", "anchor", "passage"],
                 )
+            release_memory()
 
     def combined(batches):
         for batch in found(batches):
@@ -158,6 +160,7 @@ def _first_holders(held: DataFrame, n_tasks: int) -> DataFrame:
     """
 
     def sort(table: pa.Table) -> pa.Table:
+        release_memory()  # that of the group before
         anchors, low, high = (table[c].to_numpy() for c in ("anchor", "low", "high"))
         _, place, different = np.unique(anchors, return_inverse=True, return_counts=True)
         least, most = np.full(len(different), low.max()), np.full(len(different), low.min())
