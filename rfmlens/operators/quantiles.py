@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from rfmlens.functions.time import ceil_div
 from rfmlens.operators.joins import join_null_safe
+from rfmlens.session import materialize
 
 DEFAULT_ACCURACY = 10_000
 _ALL = "__all"
@@ -93,12 +94,13 @@ def exact_quantiles(
     values = _long_values(base, gkeys, columns, value_type)
     group = [*gkeys, "metric"]
 
-    # Sketch: a handful of boundaries near every target, one row per group and metric.
+    # Sketch: a handful of boundaries near every target, one row per group and metric.  It
+    # depends on the order in which tasks end, so all steps must see the same one.
     probs = _sketch_probabilities(numerators, denominator, accuracy)
-    sketch = values.groupBy(*group).agg(
+    sketch = materialize(values.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.array_distinct(F.percentile_approx("value", probs, accuracy))).alias("bounds"),
-    )
+    ))
 
     def small(frame: DataFrame) -> DataFrame:
         # Without keys these tables hold a few rows per metric: broadcast them.  With

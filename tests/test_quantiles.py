@@ -37,6 +37,19 @@ def test_approximate_quartiles_are_stored_values_beyond_the_precision_of_doubles
     assert Q.collect_boundaries(answer, df, ["x"], 5)["x"] == brute(values, QUARTILES, 4)
 
 
+def test_quartiles_are_exact_if_each_sketch_comes_out_differently(spark, monkeypatch):
+    sketch = Q.F.percentile_approx
+    moved = Q.F.udf(lambda values: [v + random.randint(-40, 40) for v in values], "array<bigint>").asNondeterministic()
+    monkeypatch.setattr(Q.F, "percentile_approx", lambda *a: moved(sketch(*a)))
+    values = list(range(0, 3000, 3))
+    spark.conf.set("spark.sql.exchange.reuse", "false")  # Spark may compute a step again for each use
+    try:
+        for _ in range(3):
+            assert exact(spark, values, QUARTILES, 4) == brute(values, QUARTILES, 4)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 @pytest.mark.parametrize(
     "values, expected",
     [
