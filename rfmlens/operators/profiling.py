@@ -84,11 +84,20 @@ def cancellation_check(lines: DataFrame, window: AnalysisWindow, prefix: str = C
     )
 
 
+#: Lines that one task compares on average.
+COMPARED_LINES = 500_000
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column but loaded_at, with two or more copies."""
+    """Groups of lines equal in every column but loaded_at, with two or more copies.
+
+    Few lines have copies, so nearly every line stays in memory as a group of its own.  The
+    number of tasks therefore grows with the lines.
+    """
     compared = [c for c in LINE_COLUMNS if c != "loaded_at"]
     return (
-        lines.groupBy(*compared)
+        lines.repartition(lines.count() // COMPARED_LINES + 1, *compared)
+        .groupBy(*compared)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("loaded_at").alias("first_loaded_at"),
