@@ -14,26 +14,31 @@ from pyspark.sql import functions as F
 
 from rfmlens.config import AnalysisWindow
 from rfmlens.operators.profiling import quarantined, valid_lines
+from rfmlens.session import setting
 from rfmlens.sources.files import read_file_stream, run_until_drained
 from rfmlens.sources.schemas import INVOICE_LINE_SCHEMA, LINE_COLUMNS
 
 QUARANTINE_COLUMNS = [*LINE_COLUMNS, "reason"]
 
+#: Months that a task writes side by side.  With more of them it sorts the rest of its lines first,
+#: which takes far more memory than the open files.
+OPEN_MONTHS = 150
+
 
 def with_invoice_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn("invoice_month", F.date_format(F.to_date("invoice_ts"), "yyyy-MM"))
 
 
 def _land(stream: DataFrame, table_path: str, checkpoint: str, name: str) -> None:
-    query = (
+    writer = (
         with_invoice_month(stream)
         .writeStream.format("parquet")
         .partitionBy("invoice_month")
         .option("checkpointLocation", f"{checkpoint}/{name}")
         .trigger(availableNow=True)
-        .start(table_path)
     )
-    run_until_drained(query)
+    with setting(stream.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS)):
+        run_until_drained(writer.start(table_path))
 
 
 def ingest_lines(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rfmlens.operators import profiling
-from rfmlens.sources import schemas
+from rfmlens.sources import ingest, schemas
 
 
 def made_up_lines(spark, invoices: int, copies: int):
@@ -21,3 +21,15 @@ def test_more_tasks_compare_more_lines(spark, monkeypatch):
     found = profiling.duplicate_lines(made_up_lines(spark, 500, 2)).withColumn("task", F.spark_partition_id()).collect()
     assert len(found) == 500 and {r["copies"] for r in found} == {2}
     assert len({r["task"] for r in found}) > 40
+
+
+def test_ingestion_writes_months_side_by_side_without_sorting(spark, workdir, monkeypatch):
+    made_up_lines(spark, 300, 1).write.parquet(f"{workdir}/source")
+    name, held = "spark.sql.maxConcurrentOutputFileWriters", []
+    drain = ingest.run_until_drained
+    monkeypatch.setattr(ingest, "run_until_drained", lambda query: (held.append(int(spark.conf.get(name))), drain(query)))
+    before = spark.conf.get(name)
+    ingest.ingest_lines(spark, f"{workdir}/source", f"{workdir}/lines", f"{workdir}/checkpoint", f"{workdir}/quarantine")
+    assert len(held) == 2 and min(held) > 30 and spark.conf.get(name) == before
+    assert ingest.read_line_table(spark, f"{workdir}/lines").exceptAll(spark.read.parquet(f"{workdir}/source")).isEmpty()
+    assert ingest.read_line_table(spark, f"{workdir}/lines").count() == 300
