@@ -46,3 +46,20 @@ def test_sets_of_products_equal_a_count_of_all_sets(spark):
     found = baskets.products_bought_together(spark.createDataFrame(lines, "invoice_no string, stock_code string"), goods).collect()
     assert {tuple(r.products): (r.baskets, r.share, r.lift) for r in found} == expected and len(expected) == 4
     assert baskets.products_bought_together(spark.createDataFrame([], "invoice_no string, stock_code string"), goods).collect() == []
+
+
+def test_sets_grow_only_from_products_with_a_frequent_partner(spark, monkeypatch):
+    grown = []
+
+    class Growth(baskets.FPGrowth):
+        def fit(self, rows):
+            grown.extend(sorted(r["items"]) for r in rows.select("items").collect())
+            return super().fit(rows)
+
+    monkeypatch.setattr(baskets, "FPGrowth", Growth)
+    sold = [(f"{i}", code) for i in range(60) for code in (("a", "b", "c") if i < 10 else (f"alone {i % 5}", "a" if i < 20 else "d"))]
+    purchases = spark.createDataFrame(sold, "invoice_no string, stock_code string")
+    products = spark.createDataFrame([(code, False) for code in {code for _, code in sold}], "stock_code string, is_service boolean")
+    found = baskets.products_bought_together(purchases, products, least=9).collect()
+    assert {"".join(r["products"]): r["baskets"] for r in found} == {"ab": 10, "ac": 10, "bc": 10, "abc": 10}
+    assert grown == [["a", "b", "c"]] * 10
