@@ -1,16 +1,18 @@
 """Link embeddings by cosine similarity and group those that links connect.
 
-Unit vectors are turned so that their principal components come first.  Two vectors at the
-threshold lie so close that their leading components fall into the same or neighbouring
-cells; only these cells are compared, tile by tile.  In a tile pair, products of the leading
+Unit vectors are turned so that their principal components come first.  Sorted by the cells
+of their leading components, they are cut into tiles of equal size, and tiles that hold the
+same or neighbouring cells are compared.  In a pair of tiles, products of the leading
 dimensions are added up first.  What the rest can add is at most the product of the rests'
-norms, so most tiles end there; the others are finished with whole vectors.
+norms, so most blocks end there; the others are finished with whole vectors.
+
+Every tile is sent once for each tile that it is compared with.  This happens in turns of a
+limited number of vectors, so the disk that it takes does not grow with the pairs of tiles.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,30 +23,32 @@ from rfmlens.llm.components import connected_components
 from rfmlens.llm.tables import read_table
 from rfmlens.session import materialize
 
-#: Vectors in a tile, dimensions that are compared first, and components that choose the cell.
-TILE, LEADING, CELL_AXES = 2000, 16, 3
+#: Vectors in a tile and in a block of it, dimensions that are compared first, and components that choose the cell.
+TILE, BLOCK, LEADING, CELL_AXES = 8000, 2000, 16, 3
+#: Vectors sent in one turn: twice the table, or this number if that is more.
+TURN = 1_000_000
 
 
-def unit_vectors(rows: DataFrame) -> DataFrame:
-    """Distinct usable vectors: id (the smallest), copies (how many ids), unit (doubles) and size."""
+def distinct_vectors(rows: DataFrame) -> DataFrame:
+    """Distinct usable vectors: embedding, id (the smallest), copies (how many ids) and size."""
     number = lambda x: x.cast("double")
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(number(x)) & (F.abs(number(x)) < math.inf))
+    usable = usable & F.exists("embedding", lambda x: x != 0)
     distinct = rows.where(F.col("vec_id").isNotNull() & F.coalesce(usable, F.lit(False))).groupBy("embedding")
-    distinct = distinct.agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"))
+    return distinct.agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies")).withColumn("size", F.size("embedding"))
+
+
+def _units(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
+    """Unit vectors as rows, shorter ones filled up with zeros."""
+    parts = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    out, at = np.zeros((len(column), width)), 0
+    for part in parts:
+        sizes = part.value_lengths().to_numpy(zero_copy_only=False)
+        out[at:at + len(part)][np.arange(width) < sizes[:, None]] = part.flatten().cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+        at += len(part)
     # Dividing by the largest component first keeps squares in range.
-    largest = F.array_max(F.transform("embedding", lambda x: F.abs(number(x))))
-    scaled = distinct.withColumn("unit", F.when(largest > 0, F.transform("embedding", lambda x: number(x) / largest))).where("unit is not null")
-    norm = F.sqrt(F.aggregate("unit", F.lit(0.0), lambda s, x: s + x * x))
-    scaled = scaled.withColumn("norm", norm)
-    return scaled.select("embedding", "id", "copies", F.transform("unit", lambda x: x / F.col("norm")).alias("unit"), F.size("unit").alias("size"))
-
-
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows, shorter ones filled up with zeros."""
-    out = np.zeros((len(column), width))
-    for i, own in enumerate(column.to_pylist()):
-        out[i, :len(own)] = own
-    return out
+    out /= np.abs(out).max(axis=1, initial=0, keepdims=True)
+    return out / np.sqrt(np.square(out).sum(axis=1, keepdims=True))
 
 
 def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
@@ -53,7 +57,7 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     def products(batches):
         total = np.zeros((width, width))
         for batch in batches:
-            x = _matrix(batch["unit"], width)
+            x = _units(batch["embedding"], width)
             total += x.T @ x
         yield pa.record_batch([pa.array(range(width), pa.int32()), pa.array([r.tobytes() for r in total], pa.binary())], names=["axis", "sums"])
 
@@ -61,7 +65,7 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
         total = sum(np.frombuffer(r.as_py()) for r in table["sums"])
         return pa.table({"axis": table["axis"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
-    sums = vectors.select("unit").mapInArrow(products, "axis int, sums binary").groupBy("axis").applyInArrow(add, "axis int, sums binary").collect()
+    sums = vectors.select("embedding").mapInArrow(products, "axis int, sums binary").groupBy("axis").applyInArrow(add, "axis int, sums binary").collect()
     covariance = np.zeros((width, width))
     for row in sums:
         covariance[row["axis"]] = np.frombuffer(row["sums"])
@@ -69,52 +73,80 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def _tile_pairs(tiled: DataFrame) -> DataFrame:
-    """Pairs of tiles (left, right) in the same or neighbouring cells, each once."""
-    tiles = tiled.select("cell", "tile").distinct()
-    steps = F.array(*[F.array(F.lit(0), *map(F.lit, s)) for s in product((-1, 0, 1), repeat=CELL_AXES)])
-    near = tiles.withColumn("step", F.explode(steps)).select(F.col("tile").alias("left"), F.zip_with("cell", "step", lambda c, s: c + s).alias("cell"))
-    return near.join(tiles, "cell").select("left", F.col("tile").alias("right")).where("left <= right")
+    """Pairs of tiles (left, right) with the same or neighbouring cells, each once, and their number of vectors."""
+    ends = [f(F.col("cell")[k]).alias(f"{name}{k}") for k in range(CELL_AXES + 1) for name, f in (("low", F.min), ("high", F.max))]
+    tiles = tiled.groupBy("tile").agg(F.count("*").alias("n"), *ends)
+    a, b = tiles.alias("a"), tiles.alias("b")
+    near = F.col("a.tile") <= F.col("b.tile")
+    for k in range(CELL_AXES + 1):
+        step = min(k, 1)  # the first number is the vectors' size, which must be the same
+        near &= (F.col(f"a.low{k}") <= F.col(f"b.high{k}") + step) & (F.col(f"b.low{k}") <= F.col(f"a.high{k}") + step)
+    return a.join(b, near).select(F.col("a.tile").alias("left"), F.col("b.tile").alias("right"), (F.col("a.n") + F.col("b.n")).alias("n"))
+
+
+def _spanning(linked: np.ndarray, a: np.ndarray, b: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """Links between rows ``a`` and columns ``b`` that join different groups; the groups are joined in place."""
+    out = []
+    for i in np.flatnonzero(linked.any(axis=1)):
+        while len(others := np.flatnonzero(linked[i] & (group[b] != group[a[i]]))):
+            j = b[others[0]]
+            out.append((a[i], j))
+            group[group == group[j]] = group[a[i]]
+    return out
 
 
-def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
+def _compare(tiles: DataFrame, axes, threshold: float) -> DataFrame:
     """From groups of two tiles: n_links of each vector there, and links (id, other) that connect what is linked."""
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, copies, second = (table[c].to_numpy() for c in ("id", "copies", "second"))
-        turned = np.frombuffer(b"".join(table["turned"].to_pylist())).reshape(len(ids), -1)
+        ids, copies, sizes, second = (table[c].to_numpy() for c in ("id", "copies", "size", "second"))
+        turned = _units(table["embedding"], len(axes.value)) @ axes.value
         rest = np.sqrt(np.maximum(0, 1 - np.square(turned[:, :LEADING]).sum(axis=1)))
-        a, b = np.flatnonzero(~second), np.flatnonzero(second)
-        own = not len(b)
-        b = a if own else b
-        bound = turned[a, :LEADING] @ turned[b, :LEADING].T
-        bound += rest[a, None] * rest[None, b]
-        near = bound >= threshold - 1e-9
-        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
-        a, b = a[rows], b[columns]
-        linked = turned[a] @ turned[b].T >= threshold - 1e-12
-        if own:
-            linked &= a[:, None] != b[None, :]
-        links = np.zeros(len(ids), np.int64)
-        links[a] += linked @ copies[b]
-        if not own:
-            links[b] += linked.T @ copies[a]
-        group, left, right = np.arange(len(ids)), [], []
-        for i in np.flatnonzero(linked.any(axis=1)):
-            while len(others := np.flatnonzero(linked[i] & (group[b] != group[a[i]]))):
-                j = b[others[0]]
-                left.append(ids[a[i]])
-                right.append(ids[j])
-                group[group == group[j]] = group[a[i]]
+        leading = np.column_stack([turned[:, :LEADING], rest]).astype(np.float32)
+        order = np.argsort(turned[:, 0])
+        first, other = order[~second[order]], order[second[order]]
+        own = not len(other)
+        other = first if own else other
+        links, group, pairs = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+        for i in range(0, len(first), BLOCK):
+            for j in range(i if own else 0, len(other), BLOCK):
+                a, b = first[i:i + BLOCK], other[j:j + BLOCK]
+                near = leading[a] @ leading[b].T >= threshold - 1e-5
+                a, b = a[near.any(axis=1)], b[near.any(axis=0)]
+                linked = turned[a] @ turned[b].T >= threshold - 1e-12
+                linked &= sizes[a, None] == sizes[None, b]
+                if own and i == j:
+                    linked &= a[:, None] != b[None, :]
+                links[a] += linked @ copies[b]
+                if not own or i != j:
+                    links[b] += linked.T @ copies[a]
+                pairs += _spanning(linked, a, b, group)
         some = np.flatnonzero(links)
+        left, right = np.array(pairs, np.int64).reshape(-1, 2).T
         return pa.table({
-            "id": pa.array(np.concatenate([ids[some], np.array(left, np.int64)])),
-            "other": pa.array([None] * len(some) + right, pa.int64()),
+            "id": pa.array(np.concatenate([ids[some], ids[left]])),
+            "other": pa.array([None] * len(some) + ids[right].tolist(), pa.int64()),
             "n_links": pa.array(np.concatenate([links[some], np.zeros(len(left), np.int64)])),
         })
 
     return tiles.groupBy("left", "right").applyInArrow(compare, "id long, other long, n_links long")
 
 
+def _compare_in_turns(tiled: DataFrame, axes, threshold: float, n_vectors: int) -> DataFrame:
+    """The results of all pairs of tiles; each turn's shuffle files are deleted before the next turn."""
+    pairs = materialize(_tile_pairs(tiled))
+    turns = max(1, math.ceil((pairs.agg(F.sum("n")).first()[0] or 0) / max(TURN, 2 * n_vectors)))
+    found = None
+    for turn in range(turns):
+        own = pairs.where(F.pmod(F.xxhash64("left", "right"), F.lit(turns)) == turn)
+        sides = own.select(F.col("left").alias("tile"), "left", "right", F.lit(False).alias("second"))
+        sides = sides.unionByName(own.where("left <> right").select(F.col("right").alias("tile"), "left", "right", F.lit(True).alias("second")))
+        sent = tiled.join(F.broadcast(sides), "tile").select("left", "right", "second", "id", "copies", "size", "embedding")
+        compared = materialize(_compare(sent, axes, threshold).groupBy("id", "other").agg(F.sum("n_links").alias("n_links")))
+        found = compared if found is None else found.unionByName(compared)
+    return found
+
+
 def link_embeddings(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     """One row per row of ``rows`` (columns vec_id, embedding): vec_id, n_links, component_id, kept.
 
@@ -127,30 +159,23 @@ def link_embeddings(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, so that equal vectors also print alike.
     zero = F.lit(0).cast(rows.schema["embedding"].dataType.elementType)
     rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", lambda x: x + zero).alias("embedding"))
-    vectors = materialize(unit_vectors(rows))
-    width = vectors.agg(F.max("size")).first()[0] or 1
+    vectors = materialize(distinct_vectors(rows))
+    n_vectors, width = vectors.agg(F.count("*"), F.max("size")).first()
+    width = width or 1
     axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(vectors, width))
     # Unit vectors at the threshold differ by this much at most, in any direction.
     reach = math.sqrt(2 - 2 * threshold) + 1e-9
 
-    @F.arrow_udf("turned binary, cell array<int>")
-    def turn(units: pa.Array) -> pa.Array:
-        turned = _matrix(units, width) @ axes.value
+    @F.arrow_udf("array<int>")
+    def cell(embeddings: pa.Array) -> pa.Array:
+        turned = _units(embeddings, width) @ axes.value[:, :CELL_AXES]
         cells = np.zeros((len(turned), CELL_AXES), np.int32)
-        cells[:, :width] = np.floor(turned[:, :CELL_AXES] / reach)
-        return pa.StructArray.from_arrays(
-            [pa.array([r.tobytes() for r in turned], pa.binary()), pa.array(list(cells), pa.list_(pa.int32()))], names=["turned", "cell"]
-        )
-
-    placed = vectors.withColumn("t", turn("unit")).select("id", "copies", "t.turned", F.concat(F.array("size"), "t.cell").alias("cell"))
-    placed = materialize(placed)
-    counts = placed.groupBy("cell").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    tile = F.concat_ws("/", F.col("cell").cast("array<string>"), F.pmod(F.xxhash64("id"), F.col("tiles")))
-    tiled = materialize(placed.join(counts, "cell").withColumn("tile", tile).drop("tiles"))
-    pairs = materialize(_tile_pairs(tiled))
-    sides = pairs.select(F.col("left").alias("tile"), "left", "right", F.lit(False).alias("second"))
-    sides = sides.unionByName(pairs.where("left <> right").select(F.col("right").alias("tile"), "left", "right", F.lit(True).alias("second")))
-    compared = materialize(_compare(tiled.join(sides, "tile").select("left", "right", "second", "id", "copies", "turned"), threshold))
+        cells[:, :width] = np.floor(turned / reach)
+        return pa.array(list(cells), pa.list_(pa.int32()))
+
+    placed = vectors.withColumn("cell", F.concat(F.array("size"), cell("embedding")))
+    tiled = placed.repartitionByRange(max(1, math.ceil(n_vectors / TILE)), "cell", "id").withColumn("tile", F.spark_partition_id())
+    compared = _compare_in_turns(materialize(tiled), axes, threshold, n_vectors)
 
     found = connected_components(compared.where("other is not null").select("id", "other"))
     links = compared.groupBy("id").agg(F.sum("n_links").alias("others"))

@@ -48,6 +48,19 @@ def test_links_equal_all_cosines(spark, monkeypatch):
     assert linked(spark, rows) == plain(rows)
 
 
+def test_tiles_are_sent_in_turns_of_limited_size(spark, monkeypatch):
+    rows, sent, compare = made_up(), [], embedding_dedup._compare
+
+    def counted(tiles, *args):
+        sent.append(tiles.count())
+        return compare(tiles, *args)
+
+    for name, value in {"TILE": 30, "BLOCK": 7, "TURN": 10, "_compare": counted}.items():
+        monkeypatch.setattr(embedding_dedup, name, value)
+    assert linked(spark, rows) == plain(rows)
+    assert len(sent) > 2 and max(sent) < 4 * len(rows) < sum(sent)
+
+
 def test_negative_zeros_equal_zeros(spark):
     rows = [(1, [0.0, 1.0, 2.0]), (2, [-0.0, 1.0, 2.0]), (3, [-0.0, 1.0, 2.001]), (4, [5.0, -0.0, -0.0])]
     assert linked(spark, rows) == plain(rows) == [(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
