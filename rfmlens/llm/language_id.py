@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rfmlens.llm.tables import read_table, text_bytes, with_fields
+from rfmlens.llm.tables import read_table, release_memory, text_bytes, with_fields
 
 #: Languages by family.  A language not listed is a family of its own.
 FAMILIES = {
@@ -169,6 +169,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predicted(texts: pa.Array) -> pa.Array:
         weights, bias = sent.value
         found = _sums(texts.to_pylist(), weights) + bias
+        release_memory()  # that of the texts
         margins = {p: found[:, k] for k, p in enumerate(names)}
         family, certain = _winners(families, margins, len(found))
         choice = np.full(len(found), UNKNOWN, object)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rfmlens.llm.components import connected_components
 from rfmlens.llm.shingles import groups, shingles
-from rfmlens.llm.tables import read_table, release_memory, text_bytes
+from rfmlens.llm.tables import read_table, release_memory, sliced, text_bytes
 from rfmlens.session import materialize
 
 SHINGLE_WORDS = 5
@@ -62,7 +62,7 @@ def common_shingles(docs: DataFrame, n_parts: int) -> DataFrame:
     """
 
     def dealt(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in sliced(whole, 4096)):
             texts, ids = batch["text"].to_pylist(), batch["doc_id"].fill_null(_NO_ID).to_numpy(zero_copy_only=False)
             for a, b in groups(texts):
                 owner, hashes, _ = shingles(texts[a:b], SHINGLE_WORDS)
@@ -76,8 +76,10 @@ def common_shingles(docs: DataFrame, n_parts: int) -> DataFrame:
                     [pa.array(part[ends - 1], pa.int32()), pa.array([ids[a:b].astype(np.int64).tobytes()] * len(ends), pa.binary()), *(_blobs(c, ends) for c in columns)],
                     names=["part", "ids", "owner", "high", "low"],
                 )
+        release_memory()
 
     def count(table: pa.Table) -> pa.Table:
+        release_memory()  # that of the part before
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
         ids = joined("ids", np.int64)
         lengths = [[len(x.as_py()) // size for x in table[name]] for name, size in (("ids", 8), ("owner", 2))]
