@@ -1,7 +1,7 @@
-"""Encode texts to token ids and back, encoding text that documents share only once a task.
+"""Encode texts to token ids and back, remembering the ids of text that documents share.
 
 A rolling hash over the last bytes cuts each text into chunks, so equal passages fall into
-equal chunks wherever they stand.  Each distinct chunk is encoded once.  Where two chunks
+equal chunks wherever they stand.  A chunk that comes again is remembered.  Where two chunks
 meet, the words at the end of the first are encoded again together with the second, until
 a word ends where the second chunk's own encoding also has an end; from there its ids hold.
 """
@@ -21,8 +21,8 @@ from rfmlens.llm.tables import read_table, release_memory, with_fields
 #: A chunk ends where the rolling hash of WINDOW characters has this many zero bits, so
 #: chunks hold about 2 ** CUT_BITS characters.
 CUT_BITS, WINDOW = 10, 16
-#: Characters of chunks that a task remembers.
-MEMO_CHARS = 32 << 20
+#: Characters of chunks that a task remembers, and chunks that it knows to have met.
+MEMO_CHARS, MET_CHUNKS = 32 << 20, 1 << 18
 #: Values of a batch that a task holds as Python objects at once.
 SLICE = 256
 
@@ -64,6 +64,7 @@ class Codec:
         self.merges = Merges(vocabulary)
         self.ids = WordMemo(self._word)
         self._chunks: dict[str, tuple[bytes, str]] = {}
+        self._met: set[int] = set()
         self._held = 0
 
     def _word(self, word: str) -> bytes:
@@ -74,16 +75,23 @@ class Codec:
 
         How a word ends depends on two characters after it at most.
         """
-        if text not in self._chunks:
-            words, end = self.merges.words(text), 0
-            while words and end < 2:
-                end += len(words.pop())
+        if text in self._chunks:
+            return self._chunks[text]
+        words, end = self.merges.words(text), 0
+        while words and end < 2:
+            end += len(words.pop())
+        found = b"".join(map(self.ids.__getitem__, words)), text[len(text) - end:]
+        if hash(text) in self._met:
             if self._held > MEMO_CHARS:
                 self._chunks.clear()
                 self._held = 0
-            self._chunks[text] = b"".join(map(self.ids.__getitem__, words)), text[len(text) - end:]
+            self._chunks[text] = found
             self._held += len(text)
-        return self._chunks[text]
+        else:  # most chunks never come again
+            if len(self._met) >= MET_CHUNKS:
+                self._met.clear()
+            self._met.add(hash(text))
+        return found
 
     def _join(self, tail: str, chunk: str) -> tuple[list[bytes], str]:
         """Ids of ``tail`` and ``chunk`` read as one text, and the new unsettled end."""
@@ -128,10 +136,10 @@ class Codec:
 
 
 def _changed(batches: Iterator[pa.Array], change, kind: pa.DataType) -> Iterator[pa.Array]:
-    """Batches with every value changed; at the end, unused memory goes back to the system."""
+    """Every value changed, in small batches; at the end, unused memory goes back to the system."""
     for batch in batches:
-        parts = [batch.slice(at, SLICE) for at in range(0, max(1, len(batch)), SLICE)]
-        yield pa.concat_arrays([pa.array([change(v) for v in part.to_pylist()], kind) for part in parts])
+        for at in range(0, max(1, len(batch)), SLICE):
+            yield pa.array([change(v) for v in batch.slice(at, SLICE).to_pylist()], kind)
     release_memory()
 
 

@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from rfmlens.llm.components import connected_components
 from rfmlens.llm.shingles import groups, shingles
-from rfmlens.llm.tables import read_table, release_memory, sliced, text_bytes
+from rfmlens.llm.tables import read_table, release_memory, sliced, stored_in_small_batches, text_bytes
 from rfmlens.session import materialize
 
 SHINGLE_WORDS = 5
 #: Texts with similarity 0.8 meet in at least one band with probability 0.998.
 BANDS, ROWS = 12, 4
 #: Parts in which shingles are counted: at least so many, and one for so many bytes of text.
-LEAST_PARTS, PART_BYTES = 64, 16 << 20
+LEAST_PARTS, PART_BYTES = 64, 4 << 20
 #: Texts of one candidate set that a task compares with as many others, and the shingles
 #: that it compares at once.
 BLOCK, SLICE = 1000, 4096
@@ -70,10 +70,16 @@ def common_shingles(docs: DataFrame, n_parts: int) -> DataFrame:
                 order = np.argsort(part, kind="stable")
                 part, owner, hashes = part[order], owner[order], hashes[order]
                 ends = np.flatnonzero(np.append(np.diff(part) != 0, True)) + 1 if len(part) else part
+                # A part gets the ids of those texts only that have shingles in it.
+                new = np.append(True, (np.diff(part) != 0) | (np.diff(owner) != 0))[:len(part)]
+                held = np.cumsum(new)
+                before = np.append(0, held[ends - 1])
+                place = held - 1 - np.repeat(before[:-1], np.diff(np.append(0, ends)))
+                own_ids = _blobs(ids[a:b][owner[new]].astype(np.int64), before[1:])
                 # Owners apart from the 48 bits of the hashes, so that they compress well.
-                columns = [owner.astype(np.uint16), (hashes >> np.uint64(32)).astype(np.uint16), hashes.astype(np.uint32)]
+                columns = [place.astype(np.uint16), (hashes >> np.uint64(32)).astype(np.uint16), hashes.astype(np.uint32)]
                 yield pa.record_batch(
-                    [pa.array(part[ends - 1], pa.int32()), pa.array([ids[a:b].astype(np.int64).tobytes()] * len(ends), pa.binary()), *(_blobs(c, ends) for c in columns)],
+                    [pa.array(part[ends - 1], pa.int32()), own_ids, *(_blobs(c, ends) for c in columns)],
                     names=["part", "ids", "owner", "high", "low"],
                 )
         release_memory()
@@ -240,14 +246,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     named = docs.select("doc_id", text_bytes().alias("text")).withColumn("copy", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
     n_docs, n_bytes = named.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     # Stored, so that the shingles' shuffle files are gone before the texts move.
-    common = materialize(common_shingles(named, max(LEAST_PARTS, (n_bytes or 0) // PART_BYTES)))
+    common = stored_in_small_batches(common_shingles(named, max(LEAST_PARTS, (n_bytes or 0) // PART_BYTES)))
     known = materialize(named.where("doc_id is not null").groupBy("doc_id").agg(F.max("copy").alias("copy")))
     first = known.groupBy("copy").agg(F.min("doc_id").alias("doc_id"))
     # All of this is dealt out by doc_id, so that texts move once.
     distinct = named.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct("copy", "text")).alias("own"))
     distinct = distinct.join(common.groupBy("doc_id").agg(F.collect_list("common").alias("common")), "doc_id", "left")
     distinct = distinct.select(F.col("doc_id").alias("id"), "own.*", "common")
-    distinct = materialize(band_table(distinct, n_docs).where("bands is not null"))
+    distinct = stored_in_small_batches(band_table(distinct, n_docs).where("bands is not null"))
     members = distinct.select("id", F.explode("bands").alias("band"))
     bands = materialize(members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     members = materialize(members.join(bands, "band"))
@@ -261,14 +267,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = held.join(needed, F.col("doc_id") == F.col("id")).groupBy("id").agg(own_text.alias("text"), F.first("own.common").alias("common"))
     texts = materialize(texts)
     to_first = members.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = materialize(verified(to_first, texts, n_docs, threshold))
+    links = stored_in_small_batches(verified(to_first, texts, n_docs, threshold))
     found = materialize(connected_components(links))
 
     placed = members.where("n > 2").join(found.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     placed = placed.join(mixed.select("band"), "band", "left_semi").join(texts, "id")
-    more = materialize(_across_groups(placed, n_docs, threshold))
+    more = stored_in_small_batches(_across_groups(placed, n_docs, threshold))
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 

@@ -10,6 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rfmlens.session import materialize, setting
+
+#: Rows that a Python worker gets at once; both processes hold them.
+ROWS_AT_ONCE = 1000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of the folder, which may lie in any store that Spark reads."""
@@ -38,6 +43,12 @@ def sliced(batch: pa.RecordBatch, rows: int = 512) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
+def stored_in_small_batches(df: DataFrame) -> DataFrame:
+    """``df`` computed and stored, with few of its texts at once on their way to Python workers."""
+    with setting(df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE)):
+        return materialize(df)
+
+
 def release_memory() -> None:
     """Give unused memory back to the system; Python workers live on between tasks and would keep it."""
     gc.collect()

@@ -6,11 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rfmlens.llm import bpe, bpe_codec, token_counts
+from rfmlens.llm import bpe, bpe_codec, tables, token_counts
 
 ODD = [
     None, "", " ", "\n\n  \t", "It's we'RE they'll 'tis x'r", "a  b   c   d\x85e\x1cf", "ÉÈ ß İ ſ ª º ² ½ 1234", "x" * 5000,
@@ -75,6 +77,21 @@ def test_shared_passages_become_shared_chunks():
     assert len(chunks[0] & chunks[1]) >= 10
 
 
+def test_only_chunks_that_come_again_are_remembered():
+    codec = bpe_codec.Codec(bpe.read_vocabulary("byte_bpe_50k.json"))
+    passage = "".join(random.Random(2).choices("abcdefgh ", k=20_000))
+    first = codec.encode(passage)
+    assert not codec._chunks
+    assert codec.encode(passage) == first and len(codec._chunks) >= 10
+    assert codec.encode(passage) == first
+
+
+def test_python_workers_get_few_rows_at_once(spark):
+    size = F.arrow_udf(lambda rows: pa.array([len(rows)] * len(rows), pa.int64()), "long")
+    got = tables.stored_in_small_batches(spark.range(0, 2500, 1, 1).select("id", size("id").alias("n"))).collect()
+    assert len(got) == 2500 and max(r.n for r in got) <= 1000
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_counts.count_tokens(docs, bpe.read_vocabulary("word_bpe_49k.json")).count() == 0
