@@ -97,16 +97,19 @@ class Merges:
 
 
 class WordMemo(dict):
-    """What ``make`` gives for each word; forgets everything when it holds too many words."""
+    """What ``make`` gives for each word that comes again; forgets everything when it holds too many words."""
 
     def __init__(self, make, limit: int = 1_000_000) -> None:
         super().__init__()
         self._make, self._limit = make, limit
+        #: Whether a word with this end of its hash has come before; many words never come again.
+        self._met = bytearray(1 << 21)
 
     def __missing__(self, word: str):
         if len(self) >= self._limit:
             self.clear()
-        found = self._make(word)
-        if len(word) <= 64:
+        found, place = self._make(word), hash(word) % len(self._met)
+        if self._met[place] and len(word) <= 64:
             self[word] = found
+        self._met[place] = 1
         return found

@@ -28,6 +28,10 @@ UNKNOWN = "und"
 #: The margin of a class without rivals.
 CERTAIN = 9.0
 _PIECE = 1 << 20
+#: A feature's number and its frequency in a text, as they are sent to the tasks that learn.
+_FREQUENCY = np.dtype([("feature", np.uint16), ("frequency", np.float32)])
+#: Texts that are copied at once, and features.
+_ROWS, _COLUMNS = 128, 1024
 
 
 @dataclass(frozen=True)
@@ -84,8 +88,11 @@ def _sums(texts: list[bytes], weights: np.ndarray) -> np.ndarray:
 
 def _machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 60) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear machine with squared hinge loss, by dual coordinate descent."""
-    scale = 1 / max(1e-9, float(np.linalg.norm(x, axis=1).mean()))
-    kernel = (x @ x.T) * scale**2 + 1
+    parts = range(0, max(1, len(x)), _ROWS)  # here and below, so that x is never copied whole
+    scale = 1 / max(1e-9, float(np.concatenate([np.linalg.norm(x[a:a + _ROWS], axis=1) for a in parts]).mean()))
+    kernel = x @ x.T
+    kernel *= scale**2
+    kernel += 1
     alpha, margins = np.zeros(len(y)), np.zeros(len(y))
     order = np.random.default_rng(0)
     costs = cost * len(y) / (2 * np.where(y > 0, max(1, (y > 0).sum()), max(1, (y < 0).sum())))
@@ -96,7 +103,27 @@ def _machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 60)
             if new != alpha[i]:
                 margins += (new - alpha[i]) * y[i] * kernel[i]
                 alpha[i] = new
-    return (x.T @ (alpha * y)) * scale**2, float((alpha * y).sum())
+    signed = alpha * y
+    weights = np.concatenate([x[:, a:a + _COLUMNS].T @ signed for a in range(0, x.shape[1], _COLUMNS)])
+    return weights * scale**2, float(signed.sum())
+
+
+def _frequencies(text: bytes) -> bytes:
+    """The features that a text has, each with its frequency."""
+    counts = np.bincount(_features(text), minlength=FEATURES)
+    found = np.flatnonzero(counts)
+    held = np.empty(len(found), _FREQUENCY)
+    held["feature"], held["frequency"] = found, counts[found] / max(1, len(text))
+    return held.tobytes()
+
+
+def _train(texts: pa.ChunkedArray, side: np.ndarray) -> tuple[np.ndarray, float]:
+    """The machine that tells texts of side 1 from those of side -1, by their frequencies."""
+    x = np.zeros((len(texts), FEATURES), np.float32)
+    for row, text in zip(x, texts):
+        held = np.frombuffer(text.as_buffer(), _FREQUENCY)
+        row[held["feature"]] = held["frequency"]
+    return _machine(x, side)
 
 
 def learn(labelled: DataFrame, sample_per_language: int = 400) -> LanguageModel:
@@ -118,12 +145,11 @@ def learn(labelled: DataFrame, sample_per_language: int = 400) -> LanguageModel:
 
     @F.arrow_udf("binary")
     def frequencies(texts: pa.Array) -> pa.Array:
-        found = (np.bincount(_features(t), minlength=FEATURES) / max(1, len(t)) for t in texts.to_pylist())
-        return pa.array([f.astype(np.float32).tobytes() for f in found], pa.binary())
+        return pa.array([_frequencies(t.as_py()) for t in texts], pa.binary())
 
     def train(table: pa.Table) -> pa.Table:
-        x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(-1, FEATURES)
-        weights, bias = _machine(x, table["side"].to_numpy().astype(float))
+        weights, bias = _train(table["x"], table["side"].to_numpy().astype(float))
+        release_memory()  # that of the texts' frequencies
         return pa.table({"pair": table["pair"][:1], "weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary()), "bias": [bias]})
 
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
@@ -168,7 +194,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("lang_pred string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
         weights, bias = sent.value
-        found = _sums(texts.to_pylist(), weights) + bias
+        parts = [_sums(texts.slice(a, _ROWS).to_pylist(), weights) for a in range(0, len(texts), _ROWS)]
+        found = np.concatenate([np.zeros((0, len(weights))), *parts]) + bias
         release_memory()  # that of the texts
         margins = {p: found[:, k] for k, p in enumerate(names)}
         family, certain = _winners(families, margins, len(found))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -58,3 +59,13 @@ def test_few_languages(spark):
     none = docs.where("false")
     assert {r.lang_pred for r in language_id.identify_documents(docs, none).collect()} == {"und"}
     assert language_id.identify_documents(none, docs).count() == 0
+
+
+def test_learning_does_not_copy_all_features():
+    draw = np.random.default_rng(3)
+    x, y = draw.random((1000, language_id.FEATURES), np.float32), draw.choice([-1.0, 1.0], 1000)
+    tracemalloc.start()
+    language_id._machine(x, y, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes / 2

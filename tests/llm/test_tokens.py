@@ -86,6 +86,12 @@ def test_only_chunks_that_come_again_are_remembered():
     assert codec.encode(passage) == first
 
 
+def test_only_words_that_come_again_are_remembered():
+    memo = bpe.WordMemo(len)
+    assert [memo[w] for w in ("once", "again", "again", "again")] == [4, 5, 5, 5]
+    assert dict(memo) == {"again": 5}
+
+
 def test_python_workers_get_few_rows_at_once(spark):
     size = F.arrow_udf(lambda rows: pa.array([len(rows)] * len(rows), pa.int64()), "long")
     got = tables.stored_in_small_batches(spark.range(0, 2500, 1, 1).select("id", size("id").alias("n"))).collect()
