snapshot_history_audit: read the lines once for all snapshot dates

Symptom: The audit scanned the whole line table again for every stored snapshot date.
Evidence: With six dates over 600,000 lines it read 3,628,200 rows in 14.4 CPU seconds; each date had a scan stage of its own.
Fix: Purchase lines are summed up once per invoice and the first snapshot date that knows them; every date is segmented from these sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 669 -> 650 s, shuffle 0.71 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 0.83 GB, longest task 8 -> 22 s, peak JVM execution memory of a task 80 -> 84 MB; at 6 GB of input CPU 2145 -> 1750 s, shuffle 4.28 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 28.53 -> 4.99 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 661 -> 657 s, shuffle 0.91 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 0.83 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmlens.config import FISCAL_2023, AnalysisWindow
-from rfmlens.functions.money import MONEY, line_value
+from rfmlens.functions.money import MONEY, line_value, sum_value
 from rfmlens.functions.time import ts, whole_days
 from rfmlens.operators import baskets, campaigns, metrics, offers, repurchase, scoring, segments, snapshots
 from rfmlens.operators.cleaning import purchase_lines
@@ -174,11 +174,29 @@ def refresh_customer_metrics(
 # ---------------------------------------------------------------------------
 
 
+def invoices_by_arrival(lines: DataFrame, start: str, instants: list[str]) -> DataFrame:
+    """Purchase lines summed up per customer, country, invoice and the instant they are known from.
+
+    ``known_from`` is the first of the ordered ``instants`` at which a line has both happened and
+    arrived.  Each sum stands as one line with the latest time and the whole value, so the
+    segments at each instant come out as they do from the single lines.
+    """
+    last = instants[-1]
+    arrived = purchase_lines(lines, AnalysisWindow(start, last, last)).where(F.col("loaded_at") <= ts(last))
+    known = F.filter(F.array(*[ts(i) for i in instants]), lambda i: (F.col("invoice_ts") <= i) & (F.col("loaded_at") <= i))
+    return (
+        arrived.groupBy("customer_id", "country", "invoice_no", F.get(known, F.lit(0)).alias("known_from"))
+        .agg(F.max("invoice_ts").alias("invoice_ts"), sum_value().alias("unit_price"))
+        .withColumn("quantity", F.lit(1))
+    )
+
+
 def rebuild_snapshots(lines: DataFrame, stored: DataFrame, root: str, start: str = WINDOW.start) -> DataFrame:
     """Segments on every stored snapshot date, from the lines that had arrived by then.
 
     Each date is a partition of ``root/rebuilt`` and is listed in ``root/finished`` once it is
-    whole.  A run that starts again after a stop goes on with the dates not listed.
+    whole.  A run that starts again after a stop goes on with the dates not listed.  The lines
+    are read once for all dates of a run.
     """
     spark = lines.sparkSession
     rebuilt, finished = f"{root}/rebuilt", f"{root}/finished"
@@ -186,9 +204,11 @@ def rebuild_snapshots(lines: DataFrame, stored: DataFrame, root: str, start: str
     dates = {str(r["snapshot_date"]) for r in stored.where("snapshot_date is not null").select("snapshot_date").distinct().collect()}
     if table_exists(spark, finished):
         dates -= {r["snapshot_date"] for r in spark.read.schema("snapshot_date string").parquet(finished).collect()}
-    for date in sorted(dates):
-        instant = f"{date} 00:00:00"
-        known = lines.where(F.col("loaded_at") <= ts(instant))
+    instants = [f"{date} 00:00:00" for date in sorted(dates)]
+    if instants:
+        invoices = materialize(invoices_by_arrival(lines, start, instants))
+    for date, instant in zip(sorted(dates), instants):
+        known = invoices.where(F.col("known_from") <= ts(instant))
         detailed, _ = segment_tables(known, AnalysisWindow(start, instant, instant))
         detailed.write.mode("overwrite").parquet(f"{rebuilt}/snapshot_date={date}")
         spark.createDataFrame([(date,)], "snapshot_date string").coalesce(1).write.mode("append").parquet(finished)

@@ -141,3 +141,31 @@ def test_finished_snapshots_are_not_rebuilt(spark, workdir, monkeypatch):
     rebuilt = runs.rebuild_snapshots(lines, stored, workdir)
     assert made == ["2023-07-01", "2023-08-01", "2023-08-01"]
     assert sorted((r.snapshot_date.month, r.customer_id) for r in rebuilt.collect()) == [(7, 1), (8, 1), (8, 2)]
+
+
+def test_snapshots_are_rebuilt_from_one_reading_of_the_lines(spark, workdir, monkeypatch):
+    days = [dt.date(2023, m, 1) for m in (7, 8, 9)]
+    kind = "snapshot_date date, customer_id long, country string, rfm_segment string"
+    stored = spark.createDataFrame([(day, 1, "UK", "Best Customers") for day in days], kind)
+    rows = [
+        line("1", "2023-06-01", loaded="2023-07-01"), line("2", "2023-06-20", loaded="2023-07-01 00:00:01"), line("2", "2023-06-20", quantity=-4),
+        line("3", "2023-08-01", customer=2), line("4", "2023-08-01 00:00:01", customer=2, country=None), line("4", "2023-06-05", customer=2, country=None),
+        line("5", "2023-05-01", customer=3, price="7.77", loaded="2023-08-15"), line("C6", "2023-05-01", customer=3), line("7", "2022-12-31", customer=4),
+    ]
+    rows += [rows[0], (None, *rows[0][1:]), (*rows[0][:6], None, *rows[0][7:]), (*rows[0][:8], None), ("8", "A", None, None, *rows[0][4:5], None, 5, "UK", rows[0][8])]
+    table(spark, rows).write.parquet(f"{workdir}/lines")
+    lines, known, real = spark.read.parquet(f"{workdir}/lines"), [], runs.segment_tables
+
+    def noted(given, window):
+        known.append(given)
+        return real(given, window)
+
+    monkeypatch.setattr(runs, "segment_tables", noted)
+    rebuilt = runs.rebuild_snapshots(lines, stored, f"{workdir}/audit")
+    assert len(known) == 3 and not any(given.inputFiles() for given in known)
+    for day in days:
+        instant = f"{day} 00:00:00"
+        expected = real(lines.where(lines.loaded_at <= instant), AnalysisWindow("2023-01-01 00:00:00", instant, instant))[0]
+        folder = f"{workdir}/audit/rebuilt/snapshot_date={day}"
+        assert sorted(spark.read.parquet(folder).collect(), key=repr) == sorted(expected.collect(), key=repr)
+    assert {r.customer_id for r in rebuilt.collect()} == {1, 2, 3, 5}
