segment_sensitivity: deal lines out by invoice, in one shuffle

Symptom: The query shuffled 4.5 times the size of the line table to count repeated lines once.
Evidence: Over 6.0 million lines, 328 MB went out by every column of a line; that scattered the invoices, whose sums took another 86 MB.
Fix: Lines go out once by invoice and time, with a 16-byte digest of the description; copies are numbered there and the invoice is summed up in the same task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 966 s, shuffle 5.46 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 65 -> 23 s, peak JVM execution memory of a task 738 -> 239 MB; at 6 GB of input CPU 4007 -> 3258 s, shuffle 34.40 -> 15.45 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 67 -> 32 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 1020 -> 982 s, shuffle 5.99 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 772 -> 243 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rfmlens.config import CANCEL_PREFIX, AnalysisWindow
-from rfmlens.functions.money import MONEY, line_value, to_cents
+from rfmlens.functions.money import MONEY, line_value, sum_value, to_cents
 from rfmlens.functions.time import as_column, whole_days
 from rfmlens.operators import scoring, segments
 from rfmlens.operators.cleaning import identified_lines, is_cancellation
@@ -24,25 +24,26 @@ CHOICES = {
 def _invoices(lines: DataFrame, window: AnalysisWindow) -> DataFrame:
     """Per customer, country and invoice: latest time and value, for each way of counting lines.
 
-    Repeated lines meet by a digest of their description, so that long texts are not shuffled.
+    Lines are dealt out by invoice and time, so that repeated ones meet and an invoice is summed
+    up where its lines are.  A number that many invoices share still goes to many tasks by its
+    times.  Repeated lines are told by a digest of their description, so that long texts are not
+    shuffled.
     """
-    once = (
+    invoice, rest = ["invoice_no", "invoice_ts", "customer_id", "country"], ["stock_code", "quantity", "unit_price", "description"]
+    dealt = (
         identified_lines(lines, window)
         .where(F.col("invoice_no").isNotNull())
-        .groupBy(
-            "customer_id", "country", "invoice_no", "invoice_ts", "stock_code", "quantity", "unit_price",
-            F.md5("description").alias("description"),
-        )
-        .agg(F.count(F.lit(1)).alias("copies"))
+        .select(*invoice, *rest[:-1], F.unhex(F.md5("description")).alias("description"))
+        .repartition(*invoice)
     )
+    copy = F.row_number().over(Window.partitionBy(*invoice, *rest).orderBy("invoice_no"))
     plain = ~F.coalesce((F.col("quantity") < 0) | (F.col("unit_price") < 0), F.lit(False))
-    value = (line_value() * F.col("copies")).cast(MONEY)
-    return once.groupBy("customer_id", "country", "invoice_no").agg(
+    return dealt.withColumn("copy", copy).groupBy("customer_id", "country", "invoice_no").agg(
         F.max("invoice_ts").alias("last_ts"),
-        F.sum(value).cast(MONEY).alias("value"),
-        F.sum(line_value()).cast(MONEY).alias("value_once"),
+        sum_value().alias("value"),
+        F.sum(F.when(F.col("copy") == 1, line_value())).cast(MONEY).alias("value_once"),
         F.max(F.when(plain, F.col("invoice_ts"))).alias("last_plain_ts"),
-        F.sum(F.when(plain, value)).cast(MONEY).alias("value_plain"),
+        F.sum(F.when(plain, line_value())).cast(MONEY).alias("value_plain"),
     )
 
 

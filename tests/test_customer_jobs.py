@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from rfmlens.config import AnalysisWindow
-from rfmlens.operators import clusters, offers, repurchase, returns
+from rfmlens.operators import clusters, offers, repurchase, returns, sensitivity
 from rfmlens.plans import analysis, runs
 from rfmlens.sources import publication, tables
 from rfmlens.sources.schemas import INVOICE_LINE_SCHEMA
@@ -169,3 +169,17 @@ def test_snapshots_are_rebuilt_from_one_reading_of_the_lines(spark, workdir, mon
         folder = f"{workdir}/audit/rebuilt/snapshot_date={day}"
         assert sorted(spark.read.parquet(folder).collect(), key=repr) == sorted(expected.collect(), key=repr)
     assert {r.customer_id for r in rebuilt.collect()} == {1, 2, 3, 5}
+
+
+def test_repeated_lines_meet_within_their_invoice(spark):
+    twice = [line("1", "2023-02-01", quantity=3)] * 2
+    unknown = [("1", None, None, 1, dt.datetime(2023, 2, 1), Decimal(2), 1, None, day) for day in (None, dt.datetime(2023, 3, 1))]
+    rows = [
+        *twice, line("1", "2023-02-01 00:01", quantity=3), (*twice[0][:2], "MADE UP TOO", *twice[0][3:]), (*twice[0][:2], None, *twice[0][3:]),
+        *unknown, *[line("1", "2023-02-01", quantity=-2, customer=2)] * 3, *[(*twice[0][:3], None, *twice[0][4:6], 3, *twice[0][7:])] * 2,
+    ]
+    invoices = sensitivity._invoices(table(spark, rows), WINDOW)
+    found = {(r.customer_id, r.country): (r.last_ts.minute, r.value, r.value_once, r.value_plain) for r in invoices.collect()}
+    assert found == {(1, "UK"): (1, 15, 12, 15), (1, None): (0, 4, 2, 4), (2, "UK"): (0, -6, -2, None), (3, "UK"): (0, None, None, None)}
+    shuffles = [x for x in invoices._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x]
+    assert shuffles and not any("stock_code" in x.partition("hashpartitioning")[2] for x in shuffles)
