@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rfmlens.llm.components import connected_components
 from rfmlens.llm.shingles import groups, shingles
 from rfmlens.llm.tables import read_table, release_memory, sliced, stored_in_small_batches, text_bytes
-from rfmlens.session import materialize
+from rfmlens.session import materialize, materialize_partitioned
 
 SHINGLE_WORDS = 5
 #: Texts with similarity 0.8 meet in at least one band with probability 0.998.
@@ -174,9 +174,10 @@ def verified(pairs: DataFrame, texts: DataFrame, n_docs: int, threshold: float)
         rows = zip(a, b, common_a, common_b)
         return pa.array([weighted_similarity(x.as_py(), y.as_py(), [p.as_py(), q.as_py()], n_docs) for x, y, p, q in rows], pa.float64())
 
+    # A text b may have very many partners: it goes to them, who are evenly spread, not they to it.
     return (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.col("common").alias("common_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.col("common").alias("common_b")), "b")
+        pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.col("common").alias("common_b")), "b")
+        .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.col("common").alias("common_a")), "a")
         .where(similarity("text_a", "text_b", "common_a", "common_b") >= threshold)
         .select("a", "b")
     )
@@ -260,12 +261,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ids = materialize(members.select("id").distinct())
     held = named
-    if ids.count() <= SENT_IDS:  # then only the texts of candidates are moved
-        held = named.join(F.broadcast(ids), F.col("doc_id") == F.col("id"), "left_semi")
+    if ids.count() <= SENT_IDS:  # then only the texts and shingles of candidates are moved
+        ids = F.broadcast(ids)
+        held = named.join(ids, F.col("doc_id") == F.col("id"), "left_semi")
     needed = distinct.join(ids, "id", "left_semi").groupBy("id").agg(F.max(F.struct("copy", "common")).alias("own"))
     own_text = F.max(F.when(F.col("copy") == F.col("own.copy"), F.col("text")))
     texts = held.join(needed, F.col("doc_id") == F.col("id")).groupBy("id").agg(own_text.alias("text"), F.first("own.common").alias("common"))
-    texts = materialize(texts)
+    texts = materialize_partitioned(texts)  # by id, for all joins below
     to_first = members.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     links = stored_in_small_batches(verified(to_first, texts, n_docs, threshold))
     found = materialize(connected_components(links))

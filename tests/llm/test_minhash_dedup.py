@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from rfmlens.llm import minhash_dedup
 from rfmlens.llm.components import connected_components
+from rfmlens.session import materialize_partitioned
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -92,3 +95,16 @@ def test_components_of_paths_stars_and_rings(spark):
     got = connected_components(spark.createDataFrame(links, "x long, y long")).collect()
     want = {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}, 201: 201, 203: 201, 205: 201}
     assert len(got) == len(want) and {r.node: r.component for r in got} == want
+
+
+def test_stored_texts_stay_where_they_are(spark):
+    """Only the pairs move to the texts, and then the text that many share to its partners."""
+    rows = [(i, bytes(f"one two three four five six {i // 2}", "utf-8"), []) for i in range(4)]
+    texts = spark.createDataFrame(rows, "id long, text binary, common array<binary>").groupBy("id").agg(
+        *[F.first(c).alias(c) for c in ("text", "common")]
+    )
+    pairs = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (3, 2)], "a long, b long")
+    near = minhash_dedup.verified(pairs, materialize_partitioned(texts), 4, 0.8)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in x for x in plan.splitlines()) <= 2, plan
+    assert sorted(map(tuple, near.collect())) == [(1, 0), (3, 2)]
